@@ -132,24 +132,20 @@ def latest_version_at(versions: DataFrame, probes: DataFrame, time_col: str) ->
     return probes.join(found, "event_id", "left")
 
 
-def arrival_run_log(
-    files: DataFrame,
-    lines: DataFrame,
-    events: DataFrame,
-    bucket: str = "geo-lake-raw",
-    key: str = "city-data/CityData.csv",
-    **rule,
+def first_arrivals(arrivals: DataFrame) -> DataFrame:
+    """First receipt of every matching event_id: event_id, event_time, received_at."""
+    return arrivals.groupBy("event_id").agg(
+        F.min_by(F.struct("event_time", "received_at"), F.col("received_at")).alias("_f")
+    ).select("event_id", F.col("_f.event_time").alias("event_time"), F.col("_f.received_at").alias("received_at"))
+
+
+def runs_for_arrivals(
+    first: DataFrame, files: DataFrame, lines: DataFrame, bucket: str, key: str
 ) -> DataFrame:
-    """The workflow runs that matching arrivals start: one per distinct matching event at first receipt.
+    """The run each arrival starts: the version current at its event time and the gate's verdict.
 
-    Each run reads the version of ``key`` current at the event's time; its
-    record count is the clean job's row count and it passes when those rows
-    (after the State fill) hold no NULL. No version means a failed run.
+    Every version used is gated once, in one job; a run without a version fails.
     """
-    arrivals = ev.match_arrivals(events, bucket=bucket, **rule)
-    first = arrivals.groupBy("event_id").agg(
-        F.min_by(F.struct("event_time", "received_at"), F.col("received_at")).alias("_f")
-    ).select("event_id", F.col("_f.event_time").alias("event_time"), F.col("_f.received_at").alias("received_at"))
     versions = landed.select_uploads(files, bucket=bucket, key=key)
     runs = latest_version_at(versions, first, "event_time")
     used = versions.join(runs.select("file_id").distinct(), "file_id", "left_semi")
@@ -162,3 +158,21 @@ def arrival_run_log(
         F.when(F.col("file_id").isNotNull(), F.coalesce("record_count", F.lit(0))).cast("bigint").alias("record_count"),
         F.when(F.col("file_id").isNull(), F.lit(False)).otherwise(F.coalesce("passed", F.lit(True))).alias("passed"),
     )
+
+
+def arrival_run_log(
+    files: DataFrame,
+    lines: DataFrame,
+    events: DataFrame,
+    bucket: str = "geo-lake-raw",
+    key: str = "city-data/CityData.csv",
+    **rule,
+) -> DataFrame:
+    """The workflow runs that matching arrivals start: one per distinct matching event at first receipt.
+
+    Each run reads the version of ``key`` current at the event's time; its
+    record count is the clean job's row count and it passes when those rows
+    (after the State fill) hold no NULL. No version means a failed run.
+    """
+    first = first_arrivals(ev.match_arrivals(events, bucket=bucket, **rule))
+    return runs_for_arrivals(first, files, lines, bucket, key)

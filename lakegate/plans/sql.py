@@ -184,3 +184,20 @@ FROM landed_lines l JOIN landed_files f ON l.file_id = f.file_id
 WHERE l.line_no = 1
 GROUP BY 1
 """
+
+# The event stream's final outputs equal these batch statements.
+FIRST_RECEIPTS_ONCE = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn FROM object_events)
+SELECT event_id, event_time, received_at, source, detail_type,
+       detail['bucket']['name'] AS bucket, detail['object']['key'] AS object_key, detail['reason'] AS reason
+FROM r WHERE rn = 1
+"""
+
+HOURLY_DISTINCT_ARRIVALS = """
+SELECT to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS window_start,
+       to_timestamp(floor(epoch(event_time) / 3600) * 3600 + 3600) AS window_end,
+       count(DISTINCT event_id) AS arrivals
+FROM (""" + ARRIVALS_PREFIX_OR_SUFFIX + """)
+GROUP BY 1, 2
+"""

@@ -106,10 +106,19 @@ def csv_scan(files: DataFrame, lines: DataFrame, bucket: str, key: str) -> DataF
     """
     current = landed.current_uploads(files, bucket=bucket, key=key)
     records = landed.parse_records(landed.lines_of(lines, current))
+    return _rows_by_header(files.sparkSession, records)
+
+
+def upload_rows(files: DataFrame, lines: DataFrame, file_id: int) -> DataFrame:
+    """One upload read like :func:`csv_scan`: string columns named by its own header."""
+    chosen = files.where(F.col("file_id") == F.lit(file_id))
+    return _rows_by_header(files.sparkSession, landed.parse_records(landed.lines_of(lines, chosen)))
+
+
+def _rows_by_header(spark: SparkSession, records: DataFrame) -> DataFrame:
     heads = landed.headers(records)
     first = heads.select("header_fields").first()
     if first is None:
-        spark = files.sparkSession
         return spark.createDataFrame([], PROCESSED_SCHEMA)
     names = _unique_names([None if n is None else n.lower() for n in first["header_fields"]])
     data = landed.with_headers(records, heads)
