@@ -116,10 +116,13 @@ def _record_spans(clean: DataFrame, chunk_lines: int) -> DataFrame:
     openers = paired.where(F.col("_opener").isNotNull()).select("file_id", F.col("line_no").alias("_start"))
     unclosed = openers.join(closed, ["file_id", "_start"], "left_anti")
     last_line = clean.groupBy("file_id").agg(F.max("line_no").alias("_end"))
-    spans = closed.unionByName(unclosed.join(last_line, "file_id"))
+    spans = closed.withColumn("_unclosed", F.lit(False)).unionByName(
+        unclosed.join(last_line, "file_id").withColumn("_unclosed", F.lit(True))
+    )
     return spans.select(
         "file_id",
         F.col("_start").alias("_rec_start"),
+        "_unclosed",
         F.explode(F.sequence(F.col("_start"), F.col("_end"))).alias("line_no"),
     )
 
@@ -141,7 +144,16 @@ def parse_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame
     multi = (
         tagged.where(F.col("_rec_start").isNotNull())
         .groupBy("file_id", "_rec_start")
-        .agg(F.array_join(F.transform(ordered, lambda x: x["text"]), "\n").alias("record"))
+        .agg(
+            F.array_join(F.transform(ordered, lambda x: x["text"]), "\n").alias("_joined"),
+            F.max("_unclosed").alias("_unclosed"),
+        )
+        # A quote left open at the end of the upload keeps the final line feed.
+        .select(
+            "file_id",
+            "_rec_start",
+            F.when(F.col("_unclosed"), F.concat("_joined", F.lit("\n"))).otherwise(F.col("_joined")).alias("record"),
+        )
         .withColumnRenamed("_rec_start", "line_no")
     )
     records = single.unionByName(multi)
