@@ -203,8 +203,11 @@ def normalized_table_names(catalog: DataFrame) -> DataFrame:
         spark_identifier(F.col("database_name")).alias("normalized_database"),
         spark_identifier(F.col("table_name")).alias("normalized_table"),
     )
-    groups = names.groupBy("normalized_database", "normalized_table").agg(
-        F.count_distinct("database_name", "table_name").alias("_n")
+    groups = (
+        names.select("normalized_database", "normalized_table", "database_name", "table_name")
+        .distinct()
+        .groupBy("normalized_database", "normalized_table")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
     return names.join(groups, ["normalized_database", "normalized_table"]).select(
         "database_name", "table_name", "normalized_database", "normalized_table", (F.col("_n") > 1).alias("collides")
