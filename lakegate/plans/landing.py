@@ -69,6 +69,14 @@ def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workflow.curated_rows(spark, cfg)
 
 
+def raw_table_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crawl the raw folder, define the raw table over it and return all of it, uncleaned."""
+    t = LandingTables(spark, tables_dir)
+    cfg = _cfg(spark, "raw_table_query")
+    workflow.crawl_raw_folder(t.files, t.lines, cfg)
+    return spark.table(workflow.raw_view_name(cfg))
+
+
 def bookmark_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incremental clean of the raw folder's uploads; returns everything appended.
 

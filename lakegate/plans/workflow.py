@@ -170,6 +170,11 @@ def quality_job(df: DataFrame, dataset: str, curated_path: str, allow_empty: boo
     return report
 
 
+def raw_view_name(cfg: WorkflowConfig) -> str:
+    """Session name of the raw table: normalised database and table names joined by '__'."""
+    return f"{catalog.normalize_name(cfg.database)}__{cfg.raw_table_name}"
+
+
 def crawl_raw_folder(files: DataFrame, lines: DataFrame, cfg: WorkflowConfig) -> DataFrame:
     """Discover the raw folder's schema and (re)define the raw table as a view over it.
 
@@ -180,8 +185,7 @@ def crawl_raw_folder(files: DataFrame, lines: DataFrame, cfg: WorkflowConfig) ->
     spark = files.sparkSession
     current = landed.current_uploads(files, bucket=cfg.bucket, prefix=cfg.raw_prefix, suffix=".csv")
     rows, _ = uploads.dialect_rows(current, lines)
-    db = catalog.normalize_name(cfg.database)
-    rows.drop("file_id", "line_no").createOrReplaceTempView(f"{db}__{cfg.raw_table_name}")
+    rows.drop("file_id", "line_no").createOrReplaceTempView(raw_view_name(cfg))
     fixed = landed.current_uploads(files, bucket=cfg.bucket, key=cfg.data_key)
     return uploads.schema_discovery(landed.lines_of(lines, fixed))
 
