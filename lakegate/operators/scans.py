@@ -116,13 +116,24 @@ def running_last(
     )
 
 
+_HELD: list[DataFrame] = []
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` marked for broadcast when a count proves it has at most ``max_rows`` rows.
 
     The count materialises ``df`` in the cache, so the join that follows does
-    not recompute it; larger inputs are joined by shuffle instead.
+    not recompute it; larger inputs are joined by shuffle instead. Long-running
+    callers (stream batches) free these caches with :func:`release_cached`.
     """
     cached = df.cache()
+    _HELD.append(cached)
     if cached.count() <= max_rows:
         return F.broadcast(cached)
     return cached
+
+
+def release_cached() -> None:
+    """Unpersist every side table cached by :func:`broadcast_if_small` so far."""
+    while _HELD:
+        _HELD.pop().unpersist()

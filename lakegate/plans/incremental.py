@@ -13,7 +13,7 @@ from lakegate.functions.expressions import DEFAULT_FILL_VALUE
 from lakegate.operators import events as ev
 from lakegate.operators import uploads
 from lakegate.operators.clean import fill_missing
-from lakegate.operators.scans import running_last
+from lakegate.operators.scans import release_cached, running_last
 from lakegate.sources import landed
 from lakegate.sources.files import _fs, _rename, path_exists
 
@@ -93,6 +93,7 @@ def bookmark_clean(
     # The commit: a run's folder becomes visible to readers only by this rename.
     _rename(spark, pending, f"{state_root}/runs/{_run_name(spark, state_root)}-{run_id}")
     new.unpersist()
+    release_cached()
     log.info("bookmark run %s handled %d uploads", run_id, count)
     return count
 

@@ -78,9 +78,22 @@ def current_uploads(
     return latest_versions(chosen).select("file_id", "bucket", "object_key", "uploaded_at", "etag")
 
 
-def lines_of(lines: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The lines of the given uploads (a semi-join on file_id)."""
+# Up to this many selected uploads are pushed into the lines scan as a literal IN filter.
+PUSHDOWN_IDS = 10_000
+
+
+def lines_of(lines: DataFrame, uploads: DataFrame, max_ids: int = PUSHDOWN_IDS) -> DataFrame:
+    """The lines of the given uploads.
+
+    When at most ``max_ids`` uploads are selected, their ids become a
+    ``file_id IN (...)`` filter that reaches the Parquet scan (row groups
+    whose statistics exclude them are skipped); otherwise a semi-join on
+    file_id. At most ``max_ids + 1`` ids are ever collected.
+    """
     ids = uploads.select("file_id").distinct()
+    few = [r[0] for r in ids.limit(max_ids + 1).collect()]
+    if len(few) <= max_ids:
+        return lines.where(F.col("file_id").isin(few) if few else F.lit(False))
     return lines.join(ids, "file_id", "left_semi")
 
 

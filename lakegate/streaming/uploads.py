@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakegate.functions.expressions import DEFAULT_FILL_VALUE
 from lakegate.operators import uploads
+from lakegate.operators.scans import release_cached
 from lakegate.plans import incremental
 from lakegate.streaming.sinks import read_batches, write_batch_once
 
@@ -49,6 +50,7 @@ def start_landing_clean(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(incremental.clean_uploads(batch, lines, fill_value), output_root, batch_id)
+        release_cached()
 
     writer = _selected(upload_stream, bucket, prefix).writeStream.foreachBatch(handle)
     return _start(writer, checkpoint, trigger)
@@ -71,6 +73,7 @@ def start_landing_gate(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(uploads.gate_by_file(batch, lines), output_root, batch_id)
+        release_cached()
 
     writer = _selected(upload_stream, bucket, prefix).writeStream.foreachBatch(handle)
     return _start(writer, checkpoint, trigger)
