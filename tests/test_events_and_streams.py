@@ -89,6 +89,9 @@ def test_inventory_upsert_stream_equals_batch(spark, workdir):
     got = sorted(tuple(r) for r in sev.inventory_table(spark, table).collect())
     want = sorted(tuple(r) for r in ev.object_inventory(_events(spark)).collect())
     assert got == want
+    # Later batches rewrite only the parts they touch; the others keep older versions.
+    versions = {path.split("/parts/")[1].split("/")[0] for path in sev._manifest(spark, table).values()}
+    assert len(versions) > 1
 
 
 def test_hourly_arrivals_stream_counts_each_event_once(spark, workdir):
