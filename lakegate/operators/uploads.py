@@ -212,14 +212,41 @@ def schema_discovery(lines_of_one_file: DataFrame) -> DataFrame:
     return upload_schemas(lines_of_one_file).select("position", "column_name", "data_type")
 
 
+def previous_versions(files: DataFrame) -> DataFrame:
+    """file_id and previous_file_id (the object's upload just before it, by uploaded_at then file_id).
+
+    A chunked ordered scan: each upload contributes a probe placed just before
+    its own value, so the last value seen by the probe is the previous upload.
+    Chunks are days, so an object with a long history is spread over tasks.
+    """
+    from lakegate.operators.scans import running_last
+
+    base = files.select(F.struct("bucket", "object_key").alias("_k"), "file_id", "uploaded_at")
+
+    def rows(order: int, value: F.Column, probe: F.Column) -> DataFrame:
+        return base.select(
+            "_k",
+            F.struct("uploaded_at", "file_id", F.lit(order).alias("o")).alias("_pos"),
+            value.cast("bigint").alias("_v"),
+            probe.cast("bigint").alias("_probe"),
+            "uploaded_at",
+        )
+
+    both = rows(0, F.lit(None), F.col("file_id")).unionByName(rows(1, F.col("file_id"), F.lit(None)))
+    day = F.floor(F.unix_micros("uploaded_at") / F.lit(86_400_000_000))
+    scanned = running_last(both, "_k", "_pos", "_v", "_prev", day)
+    return scanned.where(F.col("_probe").isNotNull()).select(
+        F.col("_probe").alias("file_id"), F.col("_prev").alias("previous_file_id")
+    )
+
+
 def schema_drift_report(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Added, dropped and retyped columns between consecutive uploads of each object."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("bucket", "object_key").orderBy("uploaded_at", "file_id")
-    pairs = files.select(
-        "bucket", "object_key", "file_id", "uploaded_at", F.lag("file_id").over(w).alias("previous_file_id")
-    ).where(F.col("previous_file_id").isNotNull())
+    pairs = (
+        files.select("bucket", "object_key", "file_id", "uploaded_at")
+        .join(previous_versions(files), "file_id")
+        .where(F.col("previous_file_id").isNotNull())
+    )
     schemas = upload_schemas(lines).where("first").select("file_id", "column_name", "data_type")
     new = schemas.join(pairs.select("file_id"), "file_id").select(
         "file_id", "column_name", F.col("data_type").alias("new_type")

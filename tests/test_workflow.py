@@ -133,3 +133,18 @@ def test_arrival_runs_read_the_version_current_at_event_time(spark, landing):
     runs = {r.event_id: (r.file_id, r.record_count, r.passed)
             for r in incremental.runs_for_arrivals(first, files, lines, "geo-lake-raw", KEY).collect()}
     assert runs == {"e-before": (None, None, False), "e-same": (1, 4, True), "e-later": (2, 2, False)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_previous_versions_follow_upload_order(spark, data_root, folder):
+    files = spark.read.parquet(f"{data_root}/{folder}/landed_files.parquet")
+    got = {r.file_id: r.previous_file_id for r in uploads.previous_versions(files).collect()}
+    by_key = {}
+    for r in files.collect():
+        by_key.setdefault((r.bucket, r.object_key), []).append((r.uploaded_at, r.file_id))
+    want = {}
+    for versions in by_key.values():
+        versions.sort()
+        for i, (_, fid) in enumerate(versions):
+            want[fid] = versions[i - 1][1] if i else None
+    assert got == want
