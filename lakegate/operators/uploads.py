@@ -335,17 +335,14 @@ def dialect_rows(uploads: DataFrame, lines: DataFrame, columns: Sequence[str] =
         F.size(F.array_distinct(F.filter("_names", lambda x: x.isNotNull())))
         == F.size(F.filter("_names", lambda x: x.isNotNull()))
     )
-    heads = heads.withColumn("_usable", F.coalesce(usable, F.lit(False)))
-    small = landed.broadcast_if_small(heads, landed.BROADCAST_ROWS)
-    skipped = small.where(~F.col("_usable")).join(uploads.select("file_id", "object_key"), "file_id").select(
-        "file_id", "object_key"
+    # The object key rides in the per-upload header table, so records join only a broadcast side.
+    heads = heads.withColumn("_usable", F.coalesce(usable, F.lit(False))).join(
+        uploads.select("file_id", "object_key"), "file_id"
     )
+    small = landed.broadcast_if_small(heads, landed.BROADCAST_ROWS)
+    skipped = small.where(~F.col("_usable")).select("file_id", "object_key")
     good = small.where("_usable")
-    data = (
-        records.join(good, "file_id")
-        .where(F.col("line_no") > F.col("header_line"))
-        .join(uploads.select("file_id", "object_key"), "file_id")
-    )
+    data = records.join(good, "file_id").where(F.col("line_no") > F.col("header_line"))
     aligned = data.select(
         "file_id",
         "line_no",
