@@ -148,3 +148,32 @@ def test_previous_versions_follow_upload_order(spark, data_root, folder):
         for i, (_, fid) in enumerate(versions):
             want[fid] = versions[i - 1][1] if i else None
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dialect_rows_match_python_alignment(spark, data_root, folder):
+    from tests.brute import parse_upload
+
+    files = spark.read.parquet(f"{data_root}/{folder}/landed_files.parquet")
+    lines = spark.read.parquet(f"{data_root}/{folder}/landed_lines.parquet")
+    current = landed.current_uploads(files, bucket="geo-lake-raw", prefix="city-data/", suffix=".csv")
+    rows, _ = uploads.dialect_rows(current, lines)
+    got = sorted(tuple(r) for r in rows.select("file_id", "line_no", *uploads.CITY_COLUMNS).collect())
+    ids = {r.file_id for r in current.collect()}
+    by_file = {}
+    for r in lines.where(F.col("file_id").isin(list(ids))).collect():
+        by_file.setdefault(r.file_id, []).append((r.line_no, r.text))
+    want = []
+    for fid, ls in by_file.items():
+        recs = parse_upload([t for _, t in sorted(ls)])
+        if not recs:
+            continue
+        names = [None if n is None else n.lower().strip() for n in recs[0][1]]
+        present = [n for n in names if n is not None]
+        if not all(c in names for c in uploads.REQUIRED_COLUMNS) or len(set(present)) != len(present):
+            continue
+        for start, values in recs[1:]:
+            pick = [values[names.index(c)] if c in names and names.index(c) < len(values) else None
+                    for c in uploads.CITY_COLUMNS]
+            want.append((fid, start, *pick))
+    assert got == sorted(want)
