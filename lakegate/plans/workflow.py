@@ -229,6 +229,6 @@ def clean_folder_job(files: DataFrame, lines: DataFrame, cfg: WorkflowConfig, ou
     rows, skipped = uploads.dialect_rows(current, lines)
     filled = fill_missing(rows.drop("file_id", "line_no"), cfg.fill_columns, cfg.fill_value)
     write_snapshot(filled, output_path)
-    for r in skipped.select("object_key").collect():
+    for r in skipped.select("object_key").limit(1000).collect():
         log.warning("skipped %s: header lacks a required column or repeats a name", r["object_key"])
     return spark.read.parquet(output_path), skipped
