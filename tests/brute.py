@@ -1,4 +1,4 @@
-"""Plain-Python versions of the jobs, used as oracles on small inputs."""
+"""Plain-Python versions of the jobs, giving the expected results on small inputs."""
 
 import csv
 import io
