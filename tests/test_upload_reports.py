@@ -1,5 +1,7 @@
 """Per-upload reports against plain-Python versions over whole tables."""
 
+from collections import Counter
+
 import pytest
 
 from lakegate.operators import uploads
@@ -99,3 +101,48 @@ def test_quality_gate_by_file_matches_python(tables):
                 failed.append(name)
         want[f.file_id] = (len(data), filled, failed, not failed)
     assert got == want
+
+
+def _python_type(values):
+    import re
+
+    present = [v for v in values if v is not None]
+    if not present:
+        return "string"
+    if all(re.fullmatch(r"-?[0-9]{1,18}", v) for v in present):
+        return "bigint"
+    if all(re.fullmatch(r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?", v) for v in present):
+        return "double"
+    return "string"
+
+
+def test_upload_schemas_match_python(tables):
+    files, lines, texts = tables
+    got = {(r.file_id, r.position): (r.column_name, r.data_type) for r in uploads.upload_schemas(lines).collect()}
+    want = {}
+    for fid, ls in texts.items():
+        recs = parse_upload(ls)
+        if not recs:
+            continue
+        data = [v for _, v in recs[1:]]
+        for i, name in enumerate(recs[0][1]):
+            col = [v[i] if i < len(v) else None for v in data]
+            want[(fid, i + 1)] = (None if name is None else name.lower(), _python_type(col))
+    assert got == want
+
+
+def test_csv_scan_matches_python(spark, data_root):
+    from lakegate.plans import landing
+
+    folder = f"{data_root}/sf0.01"
+    files, _, texts = _uploads(spark, folder)
+    current = max(
+        (f for f in files.collect() if f.bucket == "geo-lake-raw" and f.object_key == "city-data/CityData.csv"),
+        key=lambda f: (f.uploaded_at, f.file_id),
+    )
+    recs = parse_upload(texts[current.file_id])
+    width = len(recs[0][1])
+    want = Counter(tuple((v + [None] * width)[:width]) for _, v in recs[1:])
+    df = landing.csv_scan(spark, folder)
+    assert df.columns == [n.lower() for n in recs[0][1]]
+    assert Counter(tuple(r) for r in df.collect()) == want
