@@ -146,3 +146,37 @@ def test_csv_scan_matches_python(spark, data_root):
     df = landing.csv_scan(spark, folder)
     assert df.columns == [n.lower() for n in recs[0][1]]
     assert Counter(tuple(r) for r in df.collect()) == want
+
+
+def test_header_mismatch_files_match_python(spark, data_root):
+    from lakegate.plans import landing
+
+    folder = f"{data_root}/sf0.01"
+    files, _, texts = _uploads(spark, folder)
+    catalog = spark.read.parquet(f"{folder}/catalog_tables.parquet").collect()
+    row = next(r for r in catalog if r.database_name == "city-data-db" and r.table_name == "city_data")
+    expected = [c["name"].lower() for c in row.columns]
+    newest = {}
+    for f in files.collect():
+        if f.bucket == "geo-lake-raw" and f.object_key.startswith("city-data/") and f.object_key.endswith(".csv"):
+            k = f.object_key
+            if k not in newest or (f.uploaded_at, f.file_id) > (newest[k].uploaded_at, newest[k].file_id):
+                newest[k] = f
+    want = {}
+    for f in newest.values():
+        ls = texts.get(f.file_id)
+        recs = parse_upload(ls) if ls else []
+        if not recs:
+            continue
+        names = [None if n is None else n.lower().strip() for n in recs[0][1]]
+        if names == expected:
+            continue
+        if sorted(names, key=str) == sorted(expected):
+            problem = "reordered"
+        elif any(e not in names for e in expected):
+            problem = "missing"
+        else:
+            problem = "extra"
+        want[f.file_id] = (f.object_key, ls[0].removeprefix(BOM).removesuffix("\r"), problem)
+    got = {r.file_id: (r.object_key, r.header, r.problem) for r in landing.header_mismatch_files(spark, folder).collect()}
+    assert got == want
