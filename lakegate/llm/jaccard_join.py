@@ -4,7 +4,7 @@
    they fix one order of shingles, rare ones first.
 2. Documents with equal sets are one node. Each node is indexed under the
    shingles of its prefix: two sets that are similar enough share one of them.
-3. Each indexed shingle first pairs its nodes with a few of them, its leaders.
+3. Each indexed shingle first pairs its nodes with two of them, its leaders.
    Length and suffix filters drop hopeless pairs; the rest are verified. This
    joins most of a large group without looking at all its pairs.
 4. Shingles whose nodes are by now in one component are done. For the others,
@@ -34,8 +34,8 @@ from lakegate.session import shared_root
 #: Slots of the frequency table, and how many lie in one of its rows.
 _SLOTS, _ROW = 1 << 20, 1 << 6
 _RANGES = 64
-#: Nodes that each indexed shingle compares all its nodes with before anything else.
-LEADERS = 3
+#: Up to this many document ids are broadcast (some 50 MB); more are joined by shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def _shingle_sets(batch: pa.RecordBatch, width: int):
@@ -89,8 +89,8 @@ def _frequencies(documents: DataFrame, width: int) -> np.ndarray:
     return total.ravel()
 
 
-def _nodes_of_documents(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id, n, set_id, ranges (shingles by hash range) and prefix (shingles by rarity) of each document."""
+def _index(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """doc_id, n, node (a hash of the set), ranges (shingles by hash range) and prefix (by rarity) of each document."""
     # A float's leading bits keep the order of frequencies in two bytes.
     rarity = (_frequencies(documents, width).view(np.uint32) >> 16).astype(np.uint64)
 
@@ -114,42 +114,38 @@ def _nodes_of_documents(documents: DataFrame, width: int, percent: int) -> DataF
                     pa.array(ranges, pa.list_(pa.int32())),
                     pa.array(prefix, pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "n", "set_id", "ranges", "prefix"],
+                names=["doc_id", "n", "node", "ranges", "prefix"],
             )
 
     return documents.select("doc_id", "text").mapInArrow(
-        index, "doc_id long, n long, set_id long, ranges array<int>, prefix array<long>"
+        index, "doc_id long, n long, node long, ranges array<int>, prefix array<long>"
     )
 
 
-def _sets(documents: DataFrame, width: int) -> DataFrame:
+def _sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """(node, shingles) of the documents in ``wanted`` (doc_id, node)."""
+
     def collect(batches):
         for batch in grams.sliced(batches, "text"):
             found = [own.view(np.int64) for own in _shingle_sets(batch, width)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], names=["node", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.list_(pa.int64()))], names=["node", "shingles"])
 
-    return documents.select("doc_id", "text").mapInArrow(collect, "node long, shingles array<long>")
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    return (
+        documents.select("doc_id", "text")
+        .join(wanted, "doc_id")
+        .select("node", "text")
+        .mapInArrow(collect, "node long, shingles array<long>")
+    )
 
 
 def _similar(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return 100 * common >= percent * (n_a + n_b - common)
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar, each checked once, after the suffix filter."""
-    sizes = nodes.select("node", "n", "ranges")
-    side = lambda table, name: table.select(*(F.col(c).alias(name if c == "node" else f"{c}_{name}") for c in table.columns))
-    bound = F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
-    return (
-        pairs.join(side(sizes, "a"), "a")
-        .join(side(sizes, "b"), "b")
-        .where(_similar(bound, F.col("n_a"), F.col("n_b"), percent))
-        .select("a", "b", "n_a", "n_b")
-        .join(side(sets, "b"), "b")
-        .join(side(sets, "a"), "a")
-        .where(_similar(F.size(F.array_intersect("shingles_a", "shingles_b")), F.col("n_a"), F.col("n_b"), percent))
-        .select("a", "b")
-    )
+def _named(table: DataFrame, side: str) -> DataFrame:
+    return table.select(*(F.col(c).alias(side if c == "node" else f"{c}_{side}") for c in table.columns))
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -159,60 +155,93 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     lower case, have a Jaccard similarity of at least ``percent`` percent.
     """
     shared_root(documents.sparkSession)
-    indexed = _nodes_of_documents(documents, width, percent).checkpoint()
-    filled = indexed.where("n > 0")
-    groups = filled.groupBy("set_id", "n").agg(F.min("doc_id").alias("node"))
-    nodes = filled.join(groups.select(F.col("node").alias("doc_id")), "doc_id").withColumnRenamed("doc_id", "node").checkpoint()
+    indexed = _index(documents, width, percent).checkpoint()
+    nodes = indexed.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n")).checkpoint()
+    ranges = indexed.select("doc_id", "ranges").join(nodes, "doc_id").select("node", "ranges")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b, n_a, n_b) with similar sets, each checked once, after the suffix filter."""
+        bound = F.aggregate(
+            F.zip_with("ranges_a", "ranges_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x
+        )
+        hopeful = (
+            pairs.join(_named(ranges, "a"), "a")
+            .join(_named(ranges, "b"), "b")
+            .where(_similar(bound, F.col("n_a"), F.col("n_b"), percent))
+            .select("a", "b", "n_a", "n_b")
+            .checkpoint()
+        )
+        ends = hopeful.select(F.col("a").alias("node")).union(hopeful.select("b")).distinct()
+        sets = _sets(documents, nodes.join(ends, "node").select("doc_id", "node").checkpoint(), width).checkpoint()
+        common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+        return (
+            hopeful.join(_named(sets, "b"), "b")
+            .join(_named(sets, "a"), "a")
+            .where(_similar(common, F.col("n_a"), F.col("n_b"), percent))
+            .select("a", "b")
+            .checkpoint()
+        )
 
-    entries = nodes.select("node", "n", F.posexplode("prefix").alias("place", "shingle"))
+    # Leaders of a shingle are its nodes with the least and greatest hashes; one node alone is both.
+    entries = indexed.select("node", "n", F.posexplode("prefix").alias("place", "shingle"))
     leaders = (
         entries.groupBy("shingle")
-        .agg(F.count("*").alias("count"), *(F.min_by("node", F.xxhash64("node", F.lit(k))).alias(f"leader_{k}") for k in range(LEADERS)))
-        .where("count > 1")
-        .select("shingle", F.array_distinct(F.array(*(f"leader_{k}" for k in range(LEADERS)))).alias("leaders"))
+        .agg(
+            F.min_by("node", F.xxhash64("node")).alias("first"),
+            F.max_by("node", F.xxhash64("node")).alias("last"),
+        )
+        .where("first <> last")
     )
-    shared = entries.join(leaders, "shingle").checkpoint()
-    sets = _sets(
-        documents.join(shared.select(F.col("node").alias("doc_id")).distinct(), "doc_id"), width
-    ).checkpoint()
-
-    pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    to_leaders = shared.select("node", F.explode("leaders").alias("leader")).where("node <> leader").select(*pair("node", "leader"))
-    links = _verified(to_leaders.distinct(), nodes, sets, percent).checkpoint()
-    found = connected_components(links)
+    shared = entries.join(leaders, "shingle").distinct().checkpoint()
+    size = nodes.select(F.col("node").alias("leader"), F.col("n").alias("leader_n"))
+    to_leaders = (
+        shared.select("node", "n", F.explode(F.array("first", "last")).alias("leader"))
+        .where("node <> leader")
+        .distinct()
+        .join(size, "leader")
+        .where(100 * F.least("n", "leader_n") >= percent * F.greatest("n", "leader_n"))
+        .select(_pair("node", "n", "leader", "leader_n").alias("pair"))
+        .select("pair.*")
+        .distinct()
+    )
+    found = connected_components(verified(to_leaders))
 
     # Whatever is still in different components is compared in full.
-    labelled = (
-        shared.join(found, "node", "left")
-        .select("shingle", "node", "n", "place", F.coalesce("component", "node").alias("component"))
+    labelled = shared.join(found, "node", "left").select(
+        "shingle", "node", "n", "place", F.coalesce("component", "node").alias("component")
     )
     open_shingles = (
         labelled.groupBy("shingle", "component").agg(F.count("*").alias("members"))
         .groupBy("shingle").agg(F.count("*").alias("components"), F.max_by("component", "members").alias("main"))
-        .where("components > 1").drop("components")
+        .where("components > 1")
+        .select("shingle", "main")
     )
     open_entries = labelled.join(open_shingles, "shingle").checkpoint()
     one, other = open_entries.where("component <> main").alias("x"), open_entries.alias("y")
     across = (
         one.join(other, F.col("x.shingle") == F.col("y.shingle"))
         .where("x.component <> y.component")
-        .where((100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
+        .where(100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
         .select(
-            *pair("x.node", "y.node"),
+            _pair("x.node", "x.n", "y.node", "y.n").alias("pair"),
             # The earliest common shingle bounds how much the sets can share from there on.
             F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")).alias("rest"),
-            (F.col("x.n") + F.col("y.n")).alias("total"),
         )
-        .groupBy("a", "b")
-        .agg(F.max("rest").alias("rest"), F.first("total").alias("total"))
-        .where((100 + percent) * F.col("rest") >= percent * F.col("total"))
-        .select("a", "b")
-    )
-    rest = _verified(across, nodes, sets, percent)
-    merged = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest))
-
-    members = filled.select("doc_id", "set_id", "n").join(groups, ["set_id", "n"]).join(merged, "node", "left")
-    return (
-        members.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "node").alias("component_id"))
-        .union(indexed.where("n = 0").select("doc_id", "n", F.col("doc_id")))
+        .groupBy("pair")
+        .agg(F.max("rest").alias("rest"))
+        .where((100 + percent) * F.col("rest") >= percent * (F.col("pair.n_a") + F.col("pair.n_b")))
+        .select("pair.*")
     )
+    links = found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(verified(across))
+    labels = nodes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    smallest = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = labels.join(smallest, "component").select("node", "component_id")
+    grouped = indexed.where("n > 0").join(named, "node").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
+    return grouped.union(indexed.where("n = 0").select("doc_id", "n", "doc_id"))
+
+
+def _pair(node: str, n: str, other: str, other_n: str) -> Column:
+    """Two nodes with their sizes, the smaller node first."""
+    a, b = F.struct(F.col(node).alias("a"), F.col(n).alias("n")), F.struct(F.col(other).alias("a"), F.col(other_n).alias("n"))
+    low, high = F.least(a, b), F.greatest(a, b)
+    return F.struct(low["a"].alias("a"), high["a"].alias("b"), low["n"].alias("n_a"), high["n"].alias("n_b"))
