@@ -182,14 +182,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
             .checkpoint()
         )
 
-    # Leaders of a shingle are its nodes with the least and greatest hashes; one node alone is both.
+    # Edits bring rare shingles that come first, so a shingle has its earliest place in the text
+    # that the others were copied from. That node leads, with the one at the other end.
     entries = indexed.select("node", "n", F.posexplode("prefix").alias("place", "shingle"))
+    order = F.shiftleft(F.col("place").cast("long"), 38) + F.shiftrightunsigned(F.xxhash64("node"), 26)
     leaders = (
         entries.groupBy("shingle")
-        .agg(
-            F.min_by("node", F.xxhash64("node")).alias("first"),
-            F.max_by("node", F.xxhash64("node")).alias("last"),
-        )
+        .agg(F.min_by("node", order).alias("first"), F.max_by("node", order).alias("last"))
         .where("first <> last")
     )
     shared = entries.join(leaders, "shingle").distinct().checkpoint()
@@ -218,19 +217,19 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     )
     open_entries = labelled.join(open_shingles, "shingle").checkpoint()
     one, other = open_entries.where("component <> main").alias("x"), open_entries.alias("y")
+    # The earliest common shingle bounds how much two sets can share from there on.
+    rest = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
     across = (
-        one.join(other, F.col("x.shingle") == F.col("y.shingle"))
-        .where("x.component <> y.component")
-        .where(100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-        .select(
-            _pair("x.node", "x.n", "y.node", "y.n").alias("pair"),
-            # The earliest common shingle bounds how much the sets can share from there on.
-            F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")).alias("rest"),
+        one.join(
+            other,
+            (F.col("x.shingle") == F.col("y.shingle"))
+            & (F.col("x.component") != F.col("y.component"))
+            & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+            & ((100 + percent) * rest >= percent * (F.col("x.n") + F.col("y.n"))),
         )
-        .groupBy("pair")
-        .agg(F.max("rest").alias("rest"))
-        .where((100 + percent) * F.col("rest") >= percent * (F.col("pair.n_a") + F.col("pair.n_b")))
+        .select(_pair("x.node", "x.n", "y.node", "y.n").alias("pair"))
         .select("pair.*")
+        .distinct()
     )
     links = found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(verified(across))
     labels = nodes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
