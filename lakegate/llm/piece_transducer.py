@@ -34,7 +34,11 @@ SPACE = "▁"
 _NORMAL, _USER_DEFINED, _BYTE = 1, 4, 6
 _UNIGRAM, _MERGES = 1, 2
 #: Distinct parts that one Python worker remembers; it then starts anew, which costs time only.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
+#: Bytes of text that are encoded at a time.
+SLICE_BYTES = 2 << 20
+#: Rows that are decoded at a time.
+SLICE_ROWS = 128
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, bytes | int]]:
@@ -241,14 +245,13 @@ def encode_pieces(documents: DataFrame, model_path: str, column: str = "piece_id
 
     def encode(batches):
         machine = transducer(model)
-        for batch in grams.sliced(batches, documents_text):
+        for batch in grams.sliced(batches, "text", SLICE_BYTES):
             texts = batch.column(place).cast(pa.string())
             prefixed = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(machine.prefix, texts, ""))
             ids, offsets = machine.encode(grams.texts_of(prefixed))
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids), mask=pc.is_null(texts))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, column])
 
-    documents_text = documents.columns[place]
     return documents.mapInArrow(encode, schema)
 
 
@@ -261,8 +264,8 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids: str = "piece_ids", c
     def decode(batches):
         machine = transducer(model)
         for batch in batches:
-            for low in range(0, batch.num_rows, 1024):
-                part = batch.slice(low, 1024)
+            for low in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(low, SLICE_ROWS)
                 lists = part.column(place)
                 sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
                 flat = lists.flatten().to_numpy(zero_copy_only=False)
