@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are worked on at a time; a longer single text is a slice of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 
 _STEP = 1 << 16
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -42,6 +42,11 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
 
 
+#: Bytes of ASCII letters and digits and of all other characters beyond ASCII.
+_LETTERS = np.zeros(256, dtype=bool)
+_LETTERS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+
+
 class Texts(NamedTuple):
     """The bytes of a column slice; row ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""
 
@@ -158,14 +163,17 @@ def repeated(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
     return found
 
 
-def units(texts: Texts, words: Spans) -> Spans:
+def units(texts: Texts, words: Spans, tails: np.ndarray | None = None) -> Spans:
     """Cut every row before each white space that follows a word, so that the parts make up the row.
 
     Each part is white space and then a word; what encodes words without looking
-    across such a cut can treat equal parts alike. There is no cut after a
-    non-ASCII character that may itself be a kind of space.
+    across such a cut can treat equal parts alike. ``tails`` is a byte table of
+    marks to cut before as well where they follow a letter or digit. There is no
+    cut after a non-ASCII character that may be a kind of space or mark.
     """
     ends = words.end
+    if tails is not None:
+        ends = np.union1d(ends, np.flatnonzero(tails[texts.data[1:]] & _LETTERS[texts.data[:-1]]) + 1)
     last, lead_2, lead_3 = (texts.data[np.maximum(ends - k, 0)] for k in (1, 2, 3))
     doubtful = (last >= 0x80) & ((lead_2 == 0xC2) | (lead_3 >= 0xE1) & (lead_3 <= 0xE3))
     row_starts = texts.offsets[:-1][np.diff(texts.offsets) > 0]

@@ -20,6 +20,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +35,7 @@ SPACE = "▁"
 _NORMAL, _USER_DEFINED, _BYTE = 1, 4, 6
 _UNIGRAM, _MERGES = 1, 2
 #: Distinct parts that one Python worker remembers; it then starts anew, which costs time only.
-REMEMBERED = 400_000
-#: Bytes of text that are encoded at a time.
-SLICE_BYTES = 2 << 20
+REMEMBERED = 600_000
 #: Rows that are decoded at a time.
 SLICE_ROWS = 128
 
@@ -104,17 +103,22 @@ class PieceTransducer:
         self.surface = np.frombuffer(b"".join(surfaces), dtype=np.uint8)
         self.surface_end = np.cumsum([len(s) for s in surfaces])
         self.surface_size = np.array([len(s) for s in surfaces])
-        self.separator = self._separators()
+        self.separator, self.marks = self._cuts()
         self.follows: dict[tuple[str, str], bool] = {}
         self.known: dict[int, bytes] = {}
 
-    def _separators(self) -> np.ndarray:
-        """The white space before which a text can be cut, as no piece joins it to a character before it."""
+    def _cuts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The white space, and the marks after letters, before which a text can be cut.
+
+        These are the characters that no piece joins to such a character before them.
+        """
         pairs = {pair for text in self.cost for pair in zip(text, text[1:])}
         blank = set("\t\n\v\f\r" + SPACE)
         while spanned := {b for a, b in pairs if b in blank and a not in blank}:
             blank -= spanned
-        return grams.table("".join(blank).replace(SPACE, " "))
+        letter = lambda c: c.isalnum() or ord(c) > 127 and not ("\x80" <= c < "\xc0" or "\u1000" <= c < "\u4000")
+        marks = set(punctuation) - {b for a, b in pairs if letter(a)}
+        return grams.table("".join(blank).replace(SPACE, " ")), grams.table("".join(marks))
 
     def merged(self, text: str) -> list[str]:
         """Join neighbours whose joint text is the cheapest piece, leftmost first, until none are left."""
@@ -195,7 +199,7 @@ class PieceTransducer:
 
     def encode(self, texts: grams.Texts) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all rows, offsets of each row) for texts that already start with the model's prefix."""
-        parts = grams.units(texts, grams.spans_of(texts, self.separator))
+        parts = grams.units(texts, grams.spans_of(texts, self.separator), self.marks)
         keys, example, part_key = np.unique(grams.span_hashes(texts, parts), return_index=True, return_inverse=True)
         if len(self.known) + len(keys) > REMEMBERED:
             self.known.clear()
@@ -245,7 +249,7 @@ def encode_pieces(documents: DataFrame, model_path: str, column: str = "piece_id
 
     def encode(batches):
         machine = transducer(model)
-        for batch in grams.sliced(batches, "text", SLICE_BYTES):
+        for batch in grams.sliced(batches, "text"):
             texts = batch.column(place).cast(pa.string())
             prefixed = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(machine.prefix, texts, ""))
             ids, offsets = machine.encode(grams.texts_of(prefixed))
