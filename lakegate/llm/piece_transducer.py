@@ -34,8 +34,8 @@ SPACE = "▁"
 #: Kinds of piece in a model file that stand for text.
 _NORMAL, _USER_DEFINED, _BYTE = 1, 4, 6
 _UNIGRAM, _MERGES = 1, 2
-#: Distinct parts that one Python worker remembers; it then starts anew, which costs time only.
-REMEMBERED = 600_000
+#: Recent distinct parts that one Python worker remembers, and as many before them.
+REMEMBERED = 120_000
 #: Rows that are decoded at a time.
 SLICE_ROWS = 128
 
@@ -65,6 +65,24 @@ def _fields(message: bytes) -> Iterator[tuple[int, bytes | int]]:
         at += size
 
 
+class Memo:
+    """Remembers recently used values; what has long been unused is forgotten, which costs time only."""
+
+    def __init__(self, size: int):
+        self.size, self.new, self.old = size, {}, {}
+
+    def get(self, key):
+        value = self.new.get(key)
+        if value is None and (value := self.old.get(key)) is not None:
+            self.put(key, value)
+        return value
+
+    def put(self, key, value) -> None:
+        if len(self.new) >= self.size:
+            self.old, self.new = self.new, {}
+        self.new[key] = value
+
+
 class PieceTransducer:
     """Encodes and decodes text with a compiled SentencePiece model."""
 
@@ -104,8 +122,8 @@ class PieceTransducer:
         self.surface_end = np.cumsum([len(s) for s in surfaces])
         self.surface_size = np.array([len(s) for s in surfaces])
         self.separator, self.marks = self._cuts()
-        self.follows: dict[tuple[str, str], bool] = {}
-        self.known: dict[int, bytes] = {}
+        self.follows = Memo(REMEMBERED)
+        self.known = Memo(REMEMBERED)
 
     def _cuts(self) -> tuple[np.ndarray, np.ndarray]:
         """The white space, and the marks after letters, before which a text can be cut.
@@ -136,9 +154,8 @@ class PieceTransducer:
         pair = before, piece
         known = self.follows.get(pair)
         if known is None:
-            if len(self.follows) >= REMEMBERED:
-                self.follows.clear()
-            known = self.follows[pair] = self.merged(before + piece) == ([before, piece] if before else [piece])
+            known = self.merged(before + piece) == ([before, piece] if before else [piece])
+            self.follows.put(pair, known)
         return known
 
     def only_path(self, text: str) -> list[str]:
@@ -201,14 +218,13 @@ class PieceTransducer:
         """(ids of all rows, offsets of each row) for texts that already start with the model's prefix."""
         parts = grams.units(texts, grams.spans_of(texts, self.separator), self.marks)
         keys, example, part_key = np.unique(grams.span_hashes(texts, parts), return_index=True, return_inverse=True)
-        if len(self.known) + len(keys) > REMEMBERED:
-            self.known.clear()
         raw, found = texts.data.tobytes(), []
         for key, i in zip(keys.tolist(), example.tolist()):
             ids = self.known.get(key)
             if ids is None:
                 text = raw[parts.start[i] : parts.end[i]].decode()
-                ids = self.known[key] = np.array(self.encode_part(text), dtype=np.int32).tobytes()
+                ids = np.array(self.encode_part(text), dtype=np.int32).tobytes()
+                self.known.put(key, ids)
             found.append(ids)
         size = np.array([len(x) // 4 for x in found], dtype=np.int64)
         ids = _gathered(np.frombuffer(b"".join(found), dtype=np.int32), np.cumsum(size) - size, size, part_key)
