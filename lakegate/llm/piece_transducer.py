@@ -34,8 +34,8 @@ SPACE = "▁"
 #: Kinds of piece in a model file that stand for text.
 _NORMAL, _USER_DEFINED, _BYTE = 1, 4, 6
 _UNIGRAM, _MERGES = 1, 2
-#: Recent distinct parts that one Python worker remembers, and as many before them.
-REMEMBERED = 120_000
+#: Distinct parts that one Python worker remembers; it then starts anew, which costs time only.
+REMEMBERED = 1_000_000
 #: Rows that are decoded at a time.
 SLICE_ROWS = 128
 
@@ -65,22 +65,26 @@ def _fields(message: bytes) -> Iterator[tuple[int, bytes | int]]:
         at += size
 
 
-class Memo:
-    """Remembers recently used values; what has long been unused is forgotten, which costs time only."""
+class KnownParts:
+    """Piece ids of parts seen before, by the part's hash, in flat arrays."""
 
-    def __init__(self, size: int):
-        self.size, self.new, self.old = size, {}, {}
+    def __init__(self):
+        self.key = np.zeros(0, np.uint64)
+        self.start = self.size = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.int32)
 
-    def get(self, key):
-        value = self.new.get(key)
-        if value is None and (value := self.old.get(key)) is not None:
-            self.put(key, value)
-        return value
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        place = np.minimum(np.searchsorted(self.key, keys), max(len(self.key) - 1, 0))
+        return self.key[place] == keys if len(self.key) else np.zeros(len(keys), dtype=bool)
 
-    def put(self, key, value) -> None:
-        if len(self.new) >= self.size:
-            self.old, self.new = self.new, {}
-        self.new[key] = value
+    def add(self, keys: np.ndarray, encoded: list[list[int]]) -> None:
+        size = np.array([len(x) for x in encoded], dtype=np.int64)
+        key = np.concatenate([self.key, keys])
+        order = np.argsort(key, kind="stable")
+        self.key = key[order]
+        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])[order]
+        self.size = np.concatenate([self.size, size])[order]
+        self.ids = np.concatenate([self.ids, np.array([i for x in encoded for i in x], dtype=np.int32)])
 
 
 class PieceTransducer:
@@ -122,8 +126,8 @@ class PieceTransducer:
         self.surface_end = np.cumsum([len(s) for s in surfaces])
         self.surface_size = np.array([len(s) for s in surfaces])
         self.separator, self.marks = self._cuts()
-        self.follows = Memo(REMEMBERED)
-        self.known = Memo(REMEMBERED)
+        self.follows: dict[tuple[str, str], bool] = {}
+        self.known = KnownParts()
 
     def _cuts(self) -> tuple[np.ndarray, np.ndarray]:
         """The white space, and the marks after letters, before which a text can be cut.
@@ -155,7 +159,9 @@ class PieceTransducer:
         known = self.follows.get(pair)
         if known is None:
             known = self.merged(before + piece) == ([before, piece] if before else [piece])
-            self.follows.put(pair, known)
+            if len(self.follows) >= REMEMBERED // 4:
+                self.follows.clear()
+            self.follows[pair] = known
         return known
 
     def only_path(self, text: str) -> list[str]:
@@ -218,16 +224,15 @@ class PieceTransducer:
         """(ids of all rows, offsets of each row) for texts that already start with the model's prefix."""
         parts = grams.units(texts, grams.spans_of(texts, self.separator), self.marks)
         keys, example, part_key = np.unique(grams.span_hashes(texts, parts), return_index=True, return_inverse=True)
-        raw, found = texts.data.tobytes(), []
-        for key, i in zip(keys.tolist(), example.tolist()):
-            ids = self.known.get(key)
-            if ids is None:
-                text = raw[parts.start[i] : parts.end[i]].decode()
-                ids = np.array(self.encode_part(text), dtype=np.int32).tobytes()
-                self.known.put(key, ids)
-            found.append(ids)
-        size = np.array([len(x) // 4 for x in found], dtype=np.int64)
-        ids = _gathered(np.frombuffer(b"".join(found), dtype=np.int32), np.cumsum(size) - size, size, part_key)
+        if len(self.known.key) + len(keys) > REMEMBERED:
+            self.known = KnownParts()
+        new = ~self.known.holds(keys)
+        raw = texts.data.tobytes()
+        strings = [raw[parts.start[i] : parts.end[i]].decode() for i in example[new].tolist()]
+        self.known.add(keys[new], [self.encode_part(text) for text in strings])
+        place = np.searchsorted(self.known.key, keys)
+        size = self.known.size[place]
+        ids = _gathered(self.known.ids, self.known.start[place], size, part_key)
         per_row = np.bincount(parts.row, size[part_key], texts.rows).astype(np.int64)
         return ids, np.concatenate([[0], np.cumsum(per_row)])
 
