@@ -56,7 +56,8 @@ def decoded_key(c: Column) -> Column:
 
 def spark_identifier(c: Column) -> Column:
     """A name made safe for Spark SQL: lower-cased, then each character outside a-z, 0-9, '_' as '_'."""
-    return F.regexp_replace(F.lower(c), "[^a-z0-9_]", "_")
+    # The dotted capital I would become two characters.
+    return F.regexp_replace(F.lower(F.translate(c, "İ", "i")), "[^a-z0-9_]", "_")
 
 
 def lower_trim(c: Column) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.functions.expressions import decoded_key, spark_identifier
-from lakegate.operators.scans import broadcast_if_small
 
 # The arrival rule of the workflow: what counts as an upload announcement.
 STORE_SOURCE = "lake.storage"
@@ -22,8 +21,6 @@ CREATED = "Object Created"
 DELETED = "Object Deleted"
 UPLOAD_REASONS = ("PutObject", "CompleteMultipartUpload", "CopyObject")
 
-# Largest catalog that is broadcast to a join with the object inventory.
-CATALOG_BROADCAST_ROWS = 1_000_000
 
 
 def flatten_events(events: DataFrame) -> DataFrame:
@@ -228,15 +225,14 @@ def missing_source_report(catalog: DataFrame, inventory: DataFrame) -> DataFrame
         & F.col("location").startswith("s3://")
         & (F.coalesce(F.col("table_type"), F.lit("")) != "VIRTUAL_VIEW")
     ).select("database_name", "table_name", "location", bucket.alias("_bucket"), prefix.alias("_prefix"))
-    small = broadcast_if_small(tables, CATALOG_BROADCAST_ROWS)
     found = (
         inventory.join(
-            small,
-            (inventory["bucket"] == small["_bucket"]) & inventory["object_key"].startswith(small["_prefix"]),
+            tables,
+            (inventory["bucket"] == tables["_bucket"]) & inventory["object_key"].startswith(tables["_prefix"]),
         )
         .select("database_name", "table_name")
         .distinct()
     )
-    return small.join(found, ["database_name", "table_name"], "left_anti").select(
+    return tables.join(found, ["database_name", "table_name"], "left_anti").select(
         "database_name", "table_name", "location"
     )

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakegate.session import shared_root
+
 # Two-state automaton functions. A state is 0 or 1. A function is stored as
 # (_flip, _const): when _const is NULL it maps s to s XOR _flip, otherwise
 # every state to _const.
@@ -116,24 +118,11 @@ def running_last(
     )
 
 
-_HELD: list[DataFrame] = []
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when a count proves it has at most ``max_rows`` rows.
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, for tables that several joins read.
 
-    The count materialises ``df`` in the cache, so the join that follows does
-    not recompute it; larger inputs are joined by shuffle instead. Long-running
-    callers (stream batches) free these caches with :func:`release_cached`.
+    Every call reads its sources anew, unlike a cached table, which Spark would
+    also use for later reads of the same folder.
     """
-    cached = df.cache()
-    _HELD.append(cached)
-    if cached.count() <= max_rows:
-        return F.broadcast(cached)
-    return cached
-
-
-def release_cached() -> None:
-    """Unpersist every side table cached by :func:`broadcast_if_small` so far."""
-    while _HELD:
-        _HELD.pop().unpersist()
+    shared_root(df.sparkSession)
+    return df.checkpoint()

@@ -19,6 +19,7 @@ from lakegate.functions.expressions import (
     inferred_type_checks,
     lower_trim,
 )
+from lakegate.operators.scans import stored
 from lakegate.sources import landed
 
 # The columns a city file must name in its header to be read by name.
@@ -32,8 +33,12 @@ def header_columns(header_table: DataFrame, normalize=F.lower) -> DataFrame:
     cols = header_table.select(
         "file_id", F.posexplode("header_fields").alias("_p", "_name")
     ).select("file_id", (F.col("_p") + 1).alias("position"), normalize(F.col("_name")).alias("column_name"))
-    firsts = cols.groupBy("file_id", "column_name").agg(F.min("position").alias("_firstpos"))
-    return cols.join(firsts, ["file_id", "column_name"], "left").select(
+    firsts = cols.groupBy(F.col("file_id").alias("_file"), F.col("column_name").alias("_named")).agg(
+        F.min("position").alias("_firstpos")
+    )
+    # Null-safe, so that a column without a name is kept and checked too.
+    same = (F.col("file_id") == F.col("_file")) & F.col("column_name").eqNullSafe(F.col("_named"))
+    return cols.join(firsts, same, "left").select(
         "file_id",
         "position",
         "column_name",
@@ -111,7 +116,7 @@ def malformed_records(files: DataFrame, lines: DataFrame) -> DataFrame:
 def _per_file_column_nulls(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(columns, per-position NULL counts, per-file record counts) of uploads given as lines."""
     records = landed.parse_records(lines)
-    heads = landed.broadcast_if_small(landed.headers(records), landed.BROADCAST_ROWS)
+    heads = stored(landed.headers(records))
     data = landed.with_headers(records, heads)
     nulls = (
         _values_by_position(data)
@@ -152,7 +157,7 @@ def gate_by_file(uploads: DataFrame, lines: DataFrame, fill_column: str = "state
             F.coalesce("null_count", F.lit(0)).alias("null_count"),
         )
     )
-    is_fill = F.col("column_name") == fill_column
+    is_fill = F.col("column_name").eqNullSafe(fill_column)
     per_file = per_col.groupBy("file_id").agg(
         F.sum(F.when(is_fill, F.col("null_count")).otherwise(0)).alias("filled_count"),
         F.array_sort(
@@ -182,7 +187,7 @@ def quality_gate_by_file(files: DataFrame, lines: DataFrame) -> DataFrame:
 def upload_schemas(lines: DataFrame) -> DataFrame:
     """Inferred schema of each upload: file_id, position, column_name (lower-cased), data_type, first."""
     records = landed.parse_records(lines)
-    heads = landed.broadcast_if_small(landed.headers(records), landed.BROADCAST_ROWS)
+    heads = stored(landed.headers(records))
     data = landed.with_headers(records, heads)
     is_big, is_dbl = inferred_type_checks(F.col("value"))
     types = (
@@ -272,15 +277,15 @@ def schema_drift_report(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def compare_columns(declared: DataFrame, discovered: DataFrame) -> DataFrame:
     """column_name, change, old_type, new_type between declared and discovered (name, type) rows."""
-    d = declared.select("column_name", F.lower("data_type").alias("old_type"))
-    n = discovered.select("column_name", F.lower("data_type").alias("new_type"))
+    d = declared.select("column_name", F.col("data_type").alias("old_type"))
+    n = discovered.select("column_name", F.col("data_type").alias("new_type"))
     return (
         d.join(n, "column_name", "full_outer")
         .select(
             "column_name",
             F.when(F.col("old_type").isNull() & F.col("new_type").isNotNull(), F.lit("added"))
             .when(F.col("new_type").isNull() & F.col("old_type").isNotNull(), F.lit("dropped"))
-            .when(F.col("old_type") != F.col("new_type"), F.lit("retyped"))
+            .when(F.lower("old_type") != F.lower("new_type"), F.lit("retyped"))
             .alias("change"),
             "old_type",
             "new_type",
@@ -339,7 +344,7 @@ def dialect_rows(uploads: DataFrame, lines: DataFrame, columns: Sequence[str] =
     heads = heads.withColumn("_usable", F.coalesce(usable, F.lit(False))).join(
         uploads.select("file_id", "object_key"), "file_id"
     )
-    small = landed.broadcast_if_small(heads, landed.BROADCAST_ROWS)
+    small = stored(heads)
     skipped = small.where(~F.col("_usable")).select("file_id", "object_key")
     good = small.where("_usable")
     data = records.join(good, "file_id").where(F.col("line_no") > F.col("header_line"))

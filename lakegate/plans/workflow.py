@@ -31,6 +31,7 @@ from lakegate.operators.quality import (
     check_not_null,
     log_preview,
 )
+from lakegate.operators.scans import stored
 from lakegate.sources import catalog, landed
 from lakegate.sources.files import snapshot_rows, write_snapshot
 
@@ -116,7 +117,7 @@ def upload_rows(files: DataFrame, lines: DataFrame, file_id: int) -> DataFrame:
 
 
 def _rows_by_header(spark: SparkSession, records: DataFrame) -> DataFrame:
-    heads = landed.broadcast_if_small(landed.headers(records), landed.BROADCAST_ROWS)
+    heads = stored(landed.headers(records))
     first = heads.select("header_fields").first()
     if first is None:
         return spark.createDataFrame([], PROCESSED_SCHEMA)
@@ -144,6 +145,7 @@ def clean_job(files: DataFrame, lines: DataFrame, cfg: WorkflowConfig) -> DataFr
     log_preview(rows)
     write_snapshot(observed, cfg.processed_path)
     log.info("clean job wrote %s rows", seen.get.get("rows"))
+    catalog.refresh_table(spark, cfg.database, cfg.processed_table)
     return spark.read.parquet(cfg.processed_path)
 
 
@@ -199,13 +201,13 @@ def full_refresh(files: DataFrame, lines: DataFrame, cfg: WorkflowConfig) -> Pip
         crawl_raw_folder(files, lines, cfg)
         result.stages.append(stage)
         stage = "clean_job"
-        clean_job(files, lines, cfg)
+        snapshot = clean_job(files, lines, cfg)
         result.stages.append(stage)
         stage = "register_processed_table"
-        view = register_processed(spark, cfg)
+        register_processed(spark, cfg)
         result.stages.append(stage)
         stage = "quality_job"
-        result.report = quality_job(spark.table(view), "processed_cities", cfg.curated_path)
+        result.report = quality_job(snapshot, "processed_cities", cfg.curated_path)
         result.stages.append(stage)
     except (DataQualityError, EmptyInputError) as exc:
         result.failed_stage, result.error = stage, exc
@@ -222,13 +224,13 @@ def curated_rows(spark: SparkSession, cfg: WorkflowConfig) -> DataFrame:
 def clean_folder_job(files: DataFrame, lines: DataFrame, cfg: WorkflowConfig, output_path: str) -> tuple[DataFrame, DataFrame]:
     """Clean every current CSV object under the raw folder into one processed snapshot.
 
-    Returns the written rows and the objects skipped for their header.
+    Returns the written rows and the objects skipped for their header, which are
+    kept in a table of their own beside the snapshot.
     """
     spark = files.sparkSession
     current = landed.current_uploads(files, bucket=cfg.bucket, prefix=cfg.raw_prefix, suffix=".csv")
     rows, skipped = uploads.dialect_rows(current, lines)
     filled = fill_missing(rows.drop("file_id", "line_no"), cfg.fill_columns, cfg.fill_value)
     write_snapshot(filled, output_path)
-    for r in skipped.select("object_key").limit(1000).collect():
-        log.warning("skipped %s: header lacks a required column or repeats a name", r["object_key"])
-    return spark.read.parquet(output_path), skipped
+    skipped_path = write_snapshot(skipped, f"{output_path}_skipped")
+    return spark.read.parquet(output_path), spark.read.parquet(skipped_path)

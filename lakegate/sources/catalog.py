@@ -17,7 +17,7 @@ from lakegate.sources.files import CsvDialect
 
 def normalize_name(name: str) -> str:
     """Lower-case, then every character outside a-z, 0-9 and '_' as '_' (one for one)."""
-    return re.sub(r"[^a-z0-9_]", "_", name.lower())
+    return re.sub(r"[^a-z0-9_]", "_", name.replace("İ", "i").lower())
 
 
 def folder_table_name(folder: str) -> str:
@@ -84,6 +84,13 @@ def register_csv_table(
     return qualified
 
 
+def refresh_table(spark: SparkSession, database: str, name: str) -> None:
+    """Let a registered table see files that were replaced; does nothing if it isn't registered."""
+    db, table = normalize_name(database), normalize_name(name)
+    if spark.catalog.tableExists(f"{_ident(db)}.{_ident(table)}"):
+        spark.catalog.refreshTable(f"{_ident(db)}.{_ident(table)}")
+
+
 def save_query(spark: SparkSession, database: str, name: str, sql: str) -> str:
     """Keep a query under a name, as a view that follows its tables' schema changes."""
     db = ensure_database(spark, database)

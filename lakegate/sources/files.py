@@ -134,9 +134,16 @@ def write_snapshot(df: DataFrame, path: str) -> str:
     except Exception:
         _delete_own(spark, staging)
         raise
-    if path_exists(spark, path):
-        _rename(spark, path, f"{parent}/_superseded/{base}/{token}")
-    _rename(spark, staging, path)
+    earlier = f"{parent}/_superseded/{base}/{token}"
+    replaces = path_exists(spark, path)
+    if replaces:
+        _rename(spark, path, earlier)
+    try:
+        _rename(spark, staging, path)
+    except Exception:
+        if replaces:
+            _rename(spark, earlier, path)
+        raise
     log.info("snapshot written to %s", path)
     return path
 

@@ -13,13 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.operators.scans import automaton_states, broadcast_if_small, running_last
+from lakegate.operators.scans import automaton_states, running_last, stored
 from lakegate.sources.csv_rules import BYTE_ORDER_MARK, clean_line, line_function, split_fields
 
 # Lines per chunk of the quoting scan; a chunk is scanned by one task.
 CHUNK_LINES = 1 << 16
-# Largest span or header table that is broadcast instead of shuffled.
-BROADCAST_ROWS = 2_000_000
 
 
 def select_uploads(
@@ -78,23 +76,9 @@ def current_uploads(
     return latest_versions(chosen).select("file_id", "bucket", "object_key", "uploaded_at", "etag")
 
 
-# Up to this many selected uploads are pushed into the lines scan as a literal IN filter.
-PUSHDOWN_IDS = 10_000
-
-
-def lines_of(lines: DataFrame, uploads: DataFrame, max_ids: int = PUSHDOWN_IDS) -> DataFrame:
-    """The lines of the given uploads.
-
-    When at most ``max_ids`` uploads are selected, their ids become a
-    ``file_id IN (...)`` filter that reaches the Parquet scan (row groups
-    whose statistics exclude them are skipped); otherwise a semi-join on
-    file_id. At most ``max_ids + 1`` ids are ever collected.
-    """
-    ids = uploads.select("file_id").distinct()
-    few = [r[0] for r in ids.limit(max_ids + 1).collect()]
-    if len(few) <= max_ids:
-        return lines.where(F.col("file_id").isin(few) if few else F.lit(False))
-    return lines.join(ids, "file_id", "left_semi")
+def lines_of(lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The lines of the given uploads."""
+    return lines.join(uploads.select("file_id").distinct(), "file_id", "left_semi").select(lines.columns)
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -148,7 +132,7 @@ def parse_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame
     are skipped; a header is an ordinary record here.
     """
     clean = clean_lines(lines)
-    spans = broadcast_if_small(_record_spans(clean, chunk_lines), BROADCAST_ROWS)
+    spans = stored(_record_spans(clean, chunk_lines))
     tagged = clean.join(spans, ["file_id", "line_no"], "left")
     single = tagged.where(F.col("_rec_start").isNull() & (F.col("text") != "")).select(
         "file_id", "line_no", F.col("text").alias("record")
@@ -188,8 +172,7 @@ def with_headers(records: DataFrame, header_table: DataFrame | None = None) -> D
     """Data records (those after the header) with their upload's header columns attached."""
     if header_table is None:
         header_table = headers(records)
-    small = broadcast_if_small(header_table, BROADCAST_ROWS)
-    return records.join(small, "file_id").where(F.col("line_no") > F.col("header_line"))
+    return records.join(header_table, "file_id").where(F.col("line_no") > F.col("header_line"))
 
 
 def line_layout(lines: DataFrame) -> DataFrame:

@@ -8,13 +8,14 @@ exactly-once across restarts whatever the micro-batch sizes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakegate.functions.expressions import DEFAULT_FILL_VALUE
 from lakegate.operators import uploads
-from lakegate.operators.scans import release_cached
 from lakegate.plans import incremental
 from lakegate.streaming.sinks import read_batches, write_batch_once
 
@@ -38,7 +39,7 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
 
 def start_landing_clean(
     upload_stream: DataFrame,
-    lines: DataFrame,
+    read_lines: Callable[[], DataFrame],
     output_root: str,
     checkpoint: str,
     bucket: str = "geo-lake-raw",
@@ -46,11 +47,13 @@ def start_landing_clean(
     fill_value: str = DEFAULT_FILL_VALUE,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append the filled rows of every landing CSV upload, each upload once."""
+    """Append the filled rows of every landing CSV upload, each upload once.
+
+    ``read_lines`` opens the lines table; each batch calls it, to see lines that landed meanwhile.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(incremental.clean_uploads(batch, lines, fill_value), output_root, batch_id)
-        release_cached()
+        write_batch_once(incremental.clean_uploads(batch, read_lines(), fill_value), output_root, batch_id)
 
     writer = _selected(upload_stream, bucket, prefix).writeStream.foreachBatch(handle)
     return _start(writer, checkpoint, trigger)
@@ -62,7 +65,7 @@ def landing_clean_output(spark: SparkSession, output_root: str) -> DataFrame:
 
 def start_landing_gate(
     upload_stream: DataFrame,
-    lines: DataFrame,
+    read_lines: Callable[[], DataFrame],
     output_root: str,
     checkpoint: str,
     bucket: str = "geo-lake-raw",
@@ -72,8 +75,7 @@ def start_landing_gate(
     """Report, once per landing CSV upload, whether its filled rows pass the not-null gate."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(uploads.gate_by_file(batch, lines), output_root, batch_id)
-        release_cached()
+        write_batch_once(uploads.gate_by_file(batch, read_lines()), output_root, batch_id)
 
     writer = _selected(upload_stream, bucket, prefix).writeStream.foreachBatch(handle)
     return _start(writer, checkpoint, trigger)
