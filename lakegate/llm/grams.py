@@ -85,6 +85,8 @@ def sliced(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
+        # Workers are kept for later tasks; what this batch took need not stay with them.
+        pa.default_memory_pool().release_unused()
 
 
 def spans_of(texts: Texts, separator: np.ndarray) -> Spans:
