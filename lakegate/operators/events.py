@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakegate.functions.expressions import decoded_key, spark_identifier
+from lakegate.operators.scans import stored
 
 # The arrival rule of the workflow: what counts as an upload announcement.
 STORE_SOURCE = "lake.storage"
@@ -111,15 +112,20 @@ def late_events(events: DataFrame, late_seconds: float = 3600) -> DataFrame:
     ).where(F.col("lag_seconds") > late_seconds)
 
 
-def inventory_events(events: DataFrame) -> DataFrame:
-    """Store create/delete events with bucket and decoded key, ready for per-key ordering."""
+def object_changes(events: DataFrame) -> DataFrame:
+    """Flattened events of the store that create or delete a named object."""
     flat = flatten_events(events) if "detail" in events.columns else events
     return flat.where(
         (F.col("source") == STORE_SOURCE)
         & F.col("detail_type").isin(CREATED, DELETED)
         & F.col("bucket").isNotNull()
         & F.col("object_key").isNotNull()
-    ).select(
+    )
+
+
+def inventory_events(events: DataFrame) -> DataFrame:
+    """Store create/delete events with bucket and decoded key, ready for per-key ordering."""
+    return object_changes(events).select(
         "bucket",
         decoded_key(F.col("object_key")).alias("object_key"),
         "event_id",
@@ -161,6 +167,60 @@ def object_inventory(events: DataFrame) -> DataFrame:
     )
 
 
+def inventory_history(events: DataFrame) -> DataFrame:
+    """Every create and delete event of each object, numbered in the order that decides the inventory.
+
+    ``applied`` is false for an event that arrived after a later one of the same
+    object: a table kept from the stream had passed it by then. Events are dealt
+    into ranges of their order with about equal row counts, so an object with
+    many events spreads over many tasks; each range needs only the number of
+    events before it and the earliest receipt after it.
+    """
+    changes = first_receipts(object_changes(events)).select(
+        "bucket",
+        decoded_key(F.col("object_key")).alias("object_key"),
+        "event_id",
+        "detail_type",
+        "event_time",
+        F.col("first_received_at").alias("received_at"),
+        "size",
+        "etag",
+        (F.col("detail_type") == DELETED).alias("deleted"),
+    )
+    order = ["event_time", "deleted", "event_id"]
+    ranges = stored(
+        changes.repartitionByRange("bucket", "object_key", *order).withColumn("range", F.spark_partition_id())
+    )
+    named = ["bucket", "object_key"]
+    by_range = Window.partitionBy(*named).orderBy("range")
+    around = ranges.groupBy(*named, "range").agg(
+        F.count(F.lit(1)).alias("events"), F.min("received_at").alias("earliest")
+    ).select(
+        *named,
+        "range",
+        F.coalesce(F.sum("events").over(by_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.min("earliest").over(by_range.rowsBetween(1, Window.unboundedFollowing)).alias("after"),
+    )
+    within = Window.partitionBy(*named, "range")
+    # Counted from the end, later events come first and the minimum is a running one.
+    later = within.orderBy(*[F.desc(c) for c in order]).rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranges.withColumn("place", F.row_number().over(within.orderBy(*order))).withColumn(
+        "next", F.min("received_at").over(later)
+    )
+    earliest_later = F.least("next", "after")
+    return placed.join(around, [*named, "range"]).select(
+        *named,
+        (F.col("before") + F.col("place")).alias("seq"),
+        "event_id",
+        "detail_type",
+        "event_time",
+        "received_at",
+        "size",
+        "etag",
+        F.coalesce(earliest_later >= F.col("received_at"), F.lit(True)).alias("applied"),
+    )
+
+
 def upload_event_reconcile(files: DataFrame, events: DataFrame) -> DataFrame:
     """Uploads without a creation event and creation events without an upload.
 

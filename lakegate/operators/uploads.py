@@ -146,6 +146,14 @@ def null_profile_by_file(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def gate_by_file(uploads: DataFrame, lines: DataFrame, fill_column: str = "state") -> DataFrame:
     """Per upload with lines: records, values the fill replaces, columns still NULL, passed."""
+    violations = F.transform("violations", lambda v: v["column_name"]).alias("failed_columns")
+    return violations_by_file(uploads, lines, fill_column).select(
+        "file_id", "object_key", "record_count", "filled_count", violations, (F.size("violations") == 0).alias("passed")
+    )
+
+
+def violations_by_file(uploads: DataFrame, lines: DataFrame, fill_column: str = "state") -> DataFrame:
+    """Per upload with lines: records, values the fill replaces, and the columns still NULL with their counts."""
     cols, nulls, counts = _per_file_column_nulls(landed.lines_of(lines, uploads))
     per_col = (
         cols.where("first")
@@ -161,7 +169,7 @@ def gate_by_file(uploads: DataFrame, lines: DataFrame, fill_column: str = "state
     per_file = per_col.groupBy("file_id").agg(
         F.sum(F.when(is_fill, F.col("null_count")).otherwise(0)).alias("filled_count"),
         F.array_sort(
-            F.collect_list(F.when(~is_fill & (F.col("null_count") > 0), F.struct("position", "column_name")))
+            F.collect_list(F.when(~is_fill & (F.col("null_count") > 0), F.struct("position", "column_name", "null_count")))
         ).alias("_failed"),
     )
     return (
@@ -173,8 +181,10 @@ def gate_by_file(uploads: DataFrame, lines: DataFrame, fill_column: str = "state
             "object_key",
             F.coalesce("record_count", F.lit(0)).cast("bigint").alias("record_count"),
             F.coalesce("filled_count", F.lit(0)).cast("bigint").alias("filled_count"),
-            F.transform("_failed", lambda s: s["column_name"]).alias("failed_columns"),
-            (F.size("_failed") == 0).alias("passed"),
+            F.transform(
+                "_failed",
+                lambda s: F.struct(s["column_name"].alias("column_name"), s["null_count"].cast("bigint").alias("null_count")),
+            ).alias("violations"),
         )
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,24 +139,61 @@ def first_arrivals(arrivals: DataFrame) -> DataFrame:
     ).select("event_id", F.col("_f.event_time").alias("event_time"), F.col("_f.received_at").alias("received_at"))
 
 
-def runs_for_arrivals(
-    first: DataFrame, files: DataFrame, lines: DataFrame, bucket: str, key: str
-) -> DataFrame:
-    """The run each arrival starts: the version current at its event time and the gate's verdict.
+def checked_runs(first: DataFrame, files: DataFrame, lines: DataFrame, bucket: str, key: str) -> DataFrame:
+    """The run each arrival starts: the version current at its event time, its rows and its columns with NULLs.
 
-    Every version used is gated once, in one job; a run without a version fails.
+    Every version used is checked once, in one job. A run without a version has a NULL file_id and record_count.
     """
     versions = landed.select_uploads(files, bucket=bucket, key=key)
     runs = latest_version_at(versions, first, "event_time")
     used = versions.join(runs.select("file_id").distinct(), "file_id", "left_semi")
-    gates = uploads.gate_by_file(used, lines).select("file_id", "record_count", "passed")
-    return runs.join(gates, "file_id", "left").select(
+    checks = uploads.violations_by_file(used, lines).select("file_id", "record_count", "violations")
+    none_found = F.array().cast("array<struct<column_name:string,null_count:bigint>>")
+    return runs.join(checks, "file_id", "left").select(
         "event_id",
         "event_time",
         "received_at",
         "file_id",
         F.when(F.col("file_id").isNotNull(), F.coalesce("record_count", F.lit(0))).cast("bigint").alias("record_count"),
-        F.when(F.col("file_id").isNull(), F.lit(False)).otherwise(F.coalesce("passed", F.lit(True))).alias("passed"),
+        F.coalesce("violations", none_found).alias("violations"),
+    )
+
+
+def _passed() -> Column:
+    """Whether a run publishes: it has rows and none of them holds a NULL."""
+    return F.coalesce(F.col("record_count") > 0, F.lit(False)) & (F.size("violations") == 0)
+
+
+def runs_for_arrivals(
+    first: DataFrame, files: DataFrame, lines: DataFrame, bucket: str, key: str
+) -> DataFrame:
+    """The run each arrival starts and the gate's verdict; a run without a version or without rows fails."""
+    return checked_runs(first, files, lines, bucket, key).select(
+        "event_id", "event_time", "received_at", "file_id", "record_count", _passed().alias("passed")
+    )
+
+
+def failed_runs(
+    files: DataFrame,
+    lines: DataFrame,
+    events: DataFrame,
+    bucket: str = "geo-lake-raw",
+    key: str = "city-data/CityData.csv",
+    **rule,
+) -> DataFrame:
+    """The runs of :func:`arrival_run_log` that failed, with the stage that stopped each and its quality report.
+
+    The clean job stops without a version to read; the quality job stops at a
+    version without rows or with a NULL in any column after the fill.
+    """
+    first = first_arrivals(ev.match_arrivals(events, bucket=bucket, **rule))
+    return checked_runs(first, files, lines, bucket, key).where(~_passed()).select(
+        "event_id",
+        "received_at",
+        "file_id",
+        F.when(F.col("file_id").isNull(), "clean_job").otherwise("quality_job").alias("failed_stage"),
+        F.col("record_count").alias("row_count"),
+        "violations",
     )
 
 
@@ -172,7 +209,7 @@ def arrival_run_log(
 
     Each run reads the version of ``key`` current at the event's time; its
     record count is the clean job's row count and it passes when those rows
-    (after the State fill) hold no NULL. No version means a failed run.
+    (after the State fill) hold no NULL. No version or no rows means a failed run.
     """
     first = first_arrivals(ev.match_arrivals(events, bucket=bucket, **rule))
     return runs_for_arrivals(first, files, lines, bucket, key)

@@ -95,6 +95,12 @@ def arrival_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.arrival_run_log(t.files, t.lines, t.events)
 
 
+def pipeline_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every workflow run that failed, with the stage that stopped it and its quality report."""
+    t = LandingTables(spark, tables_dir)
+    return incremental.failed_runs(t.files, t.lines, t.events)
+
+
 def file_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Physical layout of every upload."""
     t = LandingTables(spark, tables_dir)

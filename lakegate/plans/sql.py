@@ -63,6 +63,23 @@ SELECT bucket, object_key, size, etag, event_time AS created_at FROM r WHERE rn
 
 CURRENT_OBJECTS = _INVENTORY
 
+OBJECT_EVENTS_IN_ORDER = """
+WITH e AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS copy
+  FROM object_events
+  WHERE source = 'lake.storage' AND detail_type IN ('Object Created', 'Object Deleted')
+    AND detail['bucket']['name'] IS NOT NULL AND detail['object']['key'] IS NOT NULL),
+o AS (
+  SELECT detail['bucket']['name'] AS bucket, url_decode(replace(detail['object']['key'], '+', ' ')) AS object_key,
+         event_id, detail_type, event_time, received_at,
+         detail['object']['size'] AS size, detail['object']['etag'] AS etag
+  FROM e WHERE copy = 1)
+SELECT bucket, object_key, row_number() OVER w AS seq, event_id, detail_type, event_time, received_at, size, etag,
+       coalesce(min(received_at) OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) >= received_at, true) AS applied
+FROM o
+WINDOW w AS (PARTITION BY bucket, object_key ORDER BY event_time, detail_type = 'Object Deleted', event_id)
+"""
+
 UNMATCHED_UPLOADS_AND_EVENTS = """
 WITH c AS (
   SELECT event_id, detail['bucket']['name'] AS bucket,

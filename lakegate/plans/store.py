@@ -37,6 +37,11 @@ def object_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.object_inventory(LandingTables(spark, tables_dir).events)
 
 
+def inventory_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The create and delete events behind every object, in order, to see why it is listed or not."""
+    return ev.inventory_history(LandingTables(spark, tables_dir).events)
+
+
 def upload_event_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploads never announced, and announced objects with no upload record."""
     t = LandingTables(spark, tables_dir)

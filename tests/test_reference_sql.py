@@ -18,6 +18,7 @@ CASES = {
     "first_receipts": (store.distinct_events, sql.FIRST_RECEIPT_PER_EVENT),
     "late": (store.late_events, sql.LATE_FIRST_RECEIPTS),
     "inventory": (store.object_inventory, sql.CURRENT_OBJECTS),
+    "history": (store.inventory_history, sql.OBJECT_EVENTS_IN_ORDER),
     "reconcile": (store.upload_event_reconcile, sql.UNMATCHED_UPLOADS_AND_EVENTS),
     "versions": (store.latest_file_versions, sql.NEWEST_VERSION_PER_OBJECT),
     "names": (store.normalized_table_names, sql.SPARK_SAFE_CATALOG_NAMES),

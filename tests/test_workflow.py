@@ -135,6 +135,32 @@ def test_arrival_runs_read_the_version_current_at_event_time(spark, landing):
     assert runs == {"e-before": (None, None, False), "e-same": (1, 4, True), "e-later": (2, 2, False)}
 
 
+def test_failed_runs_name_the_stage_and_the_columns(spark, landing):
+    files, lines = landing
+    # Made-up uploads and events: a version with a header only, and arrivals before, at and after it.
+    empty = spark.createDataFrame(
+        [(9, "geo-lake-raw", KEY, T0 + dt.timedelta(days=5), "none")],
+        "file_id bigint, bucket string, object_key string, uploaded_at timestamp, etag string",
+    )
+    header = spark.createDataFrame([(9, KEY, 1, "id,state")], "file_id bigint, object_key string, line_no int, text string")
+    detail = {"bucket": {"name": "geo-lake-raw"}, "object": {"key": KEY, "size": 1, "etag": "x"}, "reason": "PutObject"}
+    events = spark.createDataFrame(
+        [(name, T0 + after, T0 + dt.timedelta(days=9), "lake.storage", "Object Created", detail)
+         for name, after in (("none", -dt.timedelta(1)), ("good", dt.timedelta(0)),
+                             ("nulls", dt.timedelta(2)), ("empty", dt.timedelta(6)))],
+        "event_id string, event_time timestamp, received_at timestamp, source string, detail_type string, "
+        "detail struct<bucket: struct<name: string>, object: struct<key: string, size: bigint, etag: string>, reason: string>",
+    )
+    both = files.unionByName(empty, allowMissingColumns=True), lines.unionByName(header, allowMissingColumns=True)
+    got = {r.event_id: (r.file_id, r.failed_stage, r.row_count, [tuple(v) for v in r.violations])
+           for r in incremental.failed_runs(*both, events).collect()}
+    assert got == {
+        "none": (None, "clean_job", None, []),
+        "nulls": (2, "quality_job", 2, [("country", 1), ("city", 1)]),
+        "empty": (9, "quality_job", 0, []),
+    }
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_previous_versions_follow_upload_order(spark, data_root, folder):
     files = spark.read.parquet(f"{data_root}/{folder}/landed_files.parquet")
