@@ -341,6 +341,34 @@ def dialect_rows(uploads: DataFrame, lines: DataFrame, columns: Sequence[str] =
     names lack a required column or repeat a name gives no rows; it is listed
     in the second result. Other names are ignored; a missing column is NULL.
     """
+    data, skipped = _records_by_name(uploads, lines, required)
+    return data.select("file_id", "line_no", "object_key", *[_field_named("_names", c).alias(c) for c in columns]), skipped
+
+
+def judged_rows(uploads: DataFrame, lines: DataFrame, filled: str = "state", columns: Sequence[str] = CITY_COLUMNS,
+                required: Sequence[str] = REQUIRED_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """:func:`dialect_rows` with the ``problems`` of each record, an empty array for a sound one.
+
+    Problems are the names of the header columns that are NULL in the record, in
+    header order and apart from ``filled``, then 'field_count' when the record
+    has more or fewer fields than the header.
+    """
+    data, skipped = _records_by_name(uploads, lines, required)
+    fields = F.transform(
+        "_names", lambda name, i: F.struct(name.alias("name"), F.try_element_at("fields", i + 1).alias("value"))
+    )
+    missing = F.filter(fields, lambda f: f["value"].isNull() & ~f["name"].eqNullSafe(F.lit(filled)))
+    uneven = F.when(F.size("fields") != F.size("_names"), F.array(F.lit("field_count")))
+    problems = F.concat(
+        F.transform(missing, lambda f: f["name"]), F.coalesce(uneven, F.array().cast("array<string>"))
+    )
+    return data.select(
+        "file_id", "line_no", "object_key", *[_field_named("_names", c).alias(c) for c in columns], problems.alias("problems")
+    ), skipped
+
+
+def _records_by_name(uploads: DataFrame, lines: DataFrame, required: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Data records with their upload's header names (_names), and the uploads skipped for their header."""
     chosen = landed.lines_of(lines, uploads)
     records = landed.parse_records(chosen)
     heads = landed.headers(records)
@@ -358,13 +386,7 @@ def dialect_rows(uploads: DataFrame, lines: DataFrame, columns: Sequence[str] =
     skipped = small.where(~F.col("_usable")).select("file_id", "object_key")
     good = small.where("_usable")
     data = records.join(good, "file_id").where(F.col("line_no") > F.col("header_line"))
-    aligned = data.select(
-        "file_id",
-        "line_no",
-        "object_key",
-        *[_field_named("_names", c).alias(c) for c in columns],
-    )
-    return aligned, skipped
+    return data, skipped
 
 
 def fill_rows(df: DataFrame, column: str = "state", value: str = DEFAULT_FILL_VALUE) -> DataFrame:

@@ -52,6 +52,14 @@ def clean_folder_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
+def quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the raw folder's sound records and set the bad ones aside; returns both with their problems."""
+    t = LandingTables(spark, tables_dir)
+    cfg = _cfg(spark, "quarantine_job")
+    sound, bad, _ = workflow.quarantine_job(t.files, t.lines, cfg, f"{cfg.zone_root}/quarantine/records")
+    return sound.unionByName(bad).select("object_key", "line_no", *uploads.CITY_COLUMNS, "problems")
+
+
 def return_processed_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the fixed object, register the processed table and run its saved query."""
     t = LandingTables(spark, tables_dir)

@@ -234,3 +234,24 @@ def clean_folder_job(files: DataFrame, lines: DataFrame, cfg: WorkflowConfig, ou
     write_snapshot(filled, output_path)
     skipped_path = write_snapshot(skipped, f"{output_path}_skipped")
     return spark.read.parquet(output_path), spark.read.parquet(skipped_path)
+
+
+def quarantine_job(
+    files: DataFrame, lines: DataFrame, cfg: WorkflowConfig, quarantine_path: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Clean the raw folder record by record: publish the sound records, set the others aside.
+
+    The curated snapshot is replaced by the sound records, the one at
+    ``quarantine_path`` by the others with their problems. Returns both and the
+    objects skipped for their header, kept in a table beside the quarantine.
+    """
+    spark = files.sparkSession
+    current = landed.current_uploads(files, bucket=cfg.bucket, prefix=cfg.raw_prefix, suffix=".csv")
+    rows, skipped = uploads.judged_rows(current, lines)
+    judged = stored(fill_missing(rows.drop("file_id"), cfg.fill_columns, cfg.fill_value))
+    sound = F.size("problems") == 0
+    # The bad records go first, so that no record is missing from both if the job stops in between.
+    write_snapshot(skipped, f"{quarantine_path}_skipped")
+    write_snapshot(judged.where(~sound), quarantine_path)
+    write_snapshot(judged.where(sound), cfg.curated_path)
+    return tuple(spark.read.parquet(p) for p in (cfg.curated_path, quarantine_path, f"{quarantine_path}_skipped"))

@@ -135,6 +135,17 @@ def test_arrival_runs_read_the_version_current_at_event_time(spark, landing):
     assert runs == {"e-before": (None, None, False), "e-same": (1, 4, True), "e-later": (2, 2, False)}
 
 
+def test_quarantine_separates_sound_records_from_bad_ones(landing, workdir):
+    cfg = workflow.WorkflowConfig(zone_root=workdir)
+    for _ in range(2):  # A rerun replaces the snapshots.
+        sound, bad, skipped = workflow.quarantine_job(*landing, cfg, f"{workdir}/quarantine/records")
+    assert [(r.line_no, r.id, r.state, r.city, r.problems) for r in sound.collect()] == [(2, "9", "n/a", "Q", [])]
+    assert sorted((r.line_no, r.id, r.problems) for r in bad.collect()) == [
+        (2, "1", ["country"]), (3, "2", ["city", "field_count"]),
+    ]
+    assert [r.object_key for r in skipped.collect()] == ["city-data/batch/b2.csv"]
+
+
 def test_failed_runs_name_the_stage_and_the_columns(spark, landing):
     files, lines = landing
     # Made-up uploads and events: a version with a header only, and arrivals before, at and after it.
