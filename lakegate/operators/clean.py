@@ -50,8 +50,3 @@ def fill_missing(
 def missing_flags(df: DataFrame, column: str = "state", keep: Sequence[str] = ("id",)) -> DataFrame:
     """The kept columns, the column itself and ``{column}_missing`` (NULL or '')."""
     return df.select(*[col(k) for k in keep], col(column), is_missing(col(column)).alias(f"{column}_missing"))
-
-
-def filled_count(df: DataFrame, column: str = "state") -> DataFrame:
-    """One row: how many values of ``column`` a fill would replace."""
-    return df.agg(F.count_if(is_missing(col(column))).alias("filled_count"))

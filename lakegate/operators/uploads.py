@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.functions.expressions import (
-    DEFAULT_FILL_VALUE,
+    col,
     inferred_type,
     inferred_type_checks,
     lower_trim,
@@ -369,11 +369,17 @@ def judged_rows(uploads: DataFrame, lines: DataFrame, filled: str = "state", col
 
 def _records_by_name(uploads: DataFrame, lines: DataFrame, required: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Data records with their upload's header names (_names), and the uploads skipped for their header."""
-    chosen = landed.lines_of(lines, uploads)
-    records = landed.parse_records(chosen)
-    heads = landed.headers(records)
+    records = landed.parse_records(landed.lines_of(lines, uploads))
+    heads = _named_headers(records, uploads, required)
+    skipped = heads.where(~F.col("_usable")).select("file_id", "object_key")
+    data = records.join(heads.where("_usable"), "file_id").where(F.col("line_no") > F.col("header_line"))
+    return data, skipped
+
+
+def _named_headers(records: DataFrame, uploads: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Each upload's header with its names (_names) and whether they can be read by name (_usable)."""
     names = F.transform("header_fields", lambda x: lower_trim(x))
-    heads = heads.withColumn("_names", names)
+    heads = landed.headers(records).withColumn("_names", names)
     usable = F.forall(F.array(*[F.lit(r) for r in required]), lambda r: F.array_contains("_names", r)) & (
         F.size(F.array_distinct(F.filter("_names", lambda x: x.isNotNull())))
         == F.size(F.filter("_names", lambda x: x.isNotNull()))
@@ -382,15 +388,30 @@ def _records_by_name(uploads: DataFrame, lines: DataFrame, required: Sequence[st
     heads = heads.withColumn("_usable", F.coalesce(usable, F.lit(False))).join(
         uploads.select("file_id", "object_key"), "file_id"
     )
-    small = stored(heads)
-    skipped = small.where(~F.col("_usable")).select("file_id", "object_key")
-    good = small.where("_usable")
-    data = records.join(good, "file_id").where(F.col("line_no") > F.col("header_line"))
-    return data, skipped
+    return stored(heads)
 
 
-def fill_rows(df: DataFrame, column: str = "state", value: str = DEFAULT_FILL_VALUE) -> DataFrame:
-    """Rows with ``column`` filled where NULL or ''."""
-    from lakegate.operators.clean import fill_missing
+def folder_table(uploads: DataFrame, lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Every record of many uploads as one table, with the column types its values allow.
 
-    return fill_missing(df, [column], value)
+    The columns are all names in the uploads' headers, by their usual place. An
+    upload whose header lacks a required name or repeats one is read by position
+    from its first record on, as a table over the files would read it. Only the
+    column names and types reach the driver.
+    """
+    records = landed.parse_records(landed.lines_of(lines, uploads))
+    heads = _named_headers(records, uploads, required)
+    places = heads.where("_usable").select(F.posexplode("_names").alias("place", "name")).where("name IS NOT NULL")
+    found = places.groupBy("name").agg(F.mode("place", True).alias("place")).orderBy("place", "name").collect()
+    names = [r["name"] for r in found] or list(CITY_COLUMNS)
+    rows = records.join(heads, "file_id").where(~F.col("_usable") | (F.col("line_no") > F.col("header_line")))
+    values = [
+        F.when(F.col("_usable"), _field_named("_names", name)).otherwise(F.try_element_at("fields", F.lit(i + 1))).alias(name)
+        for i, name in enumerate(names)
+    ]
+    table = stored(rows.select(*values))
+    checks = [(*inferred_type_checks(col(name)), col(name)) for name in names]
+    types = table.agg(
+        *[inferred_type(F.bool_and(big), F.bool_and(double), F.count(value)).alias(f"t{i}") for i, (big, double, value) in enumerate(checks)]
+    ).first()
+    return table.select(*[col(name).cast(types[i]).alias(name) for i, name in enumerate(names)])

@@ -159,7 +159,7 @@ def checked_runs(first: DataFrame, files: DataFrame, lines: DataFrame, bucket: s
     )
 
 
-def _passed() -> Column:
+def passed() -> Column:
     """Whether a run publishes: it has rows and none of them holds a NULL."""
     return F.coalesce(F.col("record_count") > 0, F.lit(False)) & (F.size("violations") == 0)
 
@@ -169,7 +169,7 @@ def runs_for_arrivals(
 ) -> DataFrame:
     """The run each arrival starts and the gate's verdict; a run without a version or without rows fails."""
     return checked_runs(first, files, lines, bucket, key).select(
-        "event_id", "event_time", "received_at", "file_id", "record_count", _passed().alias("passed")
+        "event_id", "event_time", "received_at", "file_id", "record_count", passed().alias("passed")
     )
 
 
@@ -187,7 +187,7 @@ def failed_runs(
     version without rows or with a NULL in any column after the fill.
     """
     first = first_arrivals(ev.match_arrivals(events, bucket=bucket, **rule))
-    return checked_runs(first, files, lines, bucket, key).where(~_passed()).select(
+    return checked_runs(first, files, lines, bucket, key).where(~passed()).select(
         "event_id",
         "received_at",
         "file_id",

@@ -78,11 +78,11 @@ def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_table_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Crawl the raw folder, define the raw table over it and return all of it, uncleaned."""
+    """Crawl the raw folder into the raw table and run its saved query: every record, uncleaned."""
     t = LandingTables(spark, tables_dir)
     cfg = _cfg(spark, "raw_table_query")
-    workflow.crawl_raw_folder(t.files, t.lines, cfg)
-    return spark.table(workflow.raw_view_name(cfg))
+    saved_query, _ = workflow.crawl_raw_folder(t.files, t.lines, cfg)
+    return spark.table(saved_query)
 
 
 def bookmark_clean(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,8 +38,16 @@ def null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The not-null gate's verdict on the processed snapshot, naming every failing column."""
-    return quality.quality_gate(_processed(spark, tables_dir), DATASET)
+    """The not-null gate's verdict on the processed snapshot, naming every failing column.
+
+    A failure is logged as the error the gate raises, with each column's count.
+    """
+    report = quality.check_not_null(_processed(spark, tables_dir), DATASET)
+    try:
+        report.raise_if_failed()
+    except quality.DataQualityError as exc:
+        log.error("%s", exc)
+    return report.to_df(spark)
 
 
 def preview(spark: SparkSession, tables_dir: str) -> DataFrame:

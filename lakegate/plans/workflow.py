@@ -2,8 +2,8 @@
 
 Stages run in order and each only after the previous one succeeded:
 
-1. crawl the raw folder: discover the schema of its current CSV objects and
-   (re)define the raw table;
+1. crawl the raw folder: discover the columns and types of its current CSV
+   objects and create or update the raw table and its saved query;
 2. clean the fixed file: read it by its header, fill missing State, write the
    processed Parquet snapshot;
 3. register the processed table (a fixed schema over the snapshot) and its
@@ -15,6 +15,7 @@ Stages run in order and each only after the previous one succeeded:
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ from lakegate.operators.quality import (
 )
 from lakegate.operators.scans import stored
 from lakegate.sources import catalog, landed
-from lakegate.sources.files import snapshot_rows, write_snapshot
+from lakegate.sources.files import CsvDialect, read_csv, read_parquet, snapshot_rows, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +55,11 @@ class WorkflowConfig:
     raw_table: str | None = None
     processed_table: str = "city-data-processed"
     saved_query: str = "ReturnProcessedCities"
+    raw_query: str = "ReturnCities"
+
+    @property
+    def raw_path(self) -> str:
+        return f"{self.zone_root}/raw/{self.raw_table_name}"
 
     @property
     def processed_path(self) -> str:
@@ -81,6 +87,7 @@ class PipelineResult:
     failed_stage: str | None = None
     error: Exception | None = None
     curated_path: str | None = None
+    schema_changes: dict[str, str] = field(default_factory=dict)
 
     @property
     def succeeded(self) -> bool:
@@ -149,6 +156,25 @@ def clean_job(files: DataFrame, lines: DataFrame, cfg: WorkflowConfig) -> DataFr
     return spark.read.parquet(cfg.processed_path)
 
 
+def clean_file(
+    spark: SparkSession,
+    csv_path: str,
+    processed_path: str,
+    fill_columns: Sequence[str] = DEFAULT_FILL_COLUMNS,
+    fill_value: str = DEFAULT_FILL_VALUE,
+    dialect: CsvDialect = CsvDialect(),
+) -> DataFrame:
+    """The clean job on a CSV file or folder: fill missing values and overwrite the processed snapshot."""
+    rows = fill_missing(read_csv(spark, csv_path, dialect), fill_columns, fill_value)
+    log_preview(rows)
+    return spark.read.parquet(write_snapshot(rows, processed_path))
+
+
+def publish_file(spark: SparkSession, processed_path: str, curated_path: str) -> QualityReport:
+    """The quality job on a Parquet file or folder: publish it unchanged if no column holds a NULL."""
+    return quality_job(read_parquet(spark, processed_path), processed_path, curated_path)
+
+
 def register_processed(spark: SparkSession, cfg: WorkflowConfig) -> str:
     """Define the processed table over the snapshot's parent folder and its saved query."""
     table = catalog.register_parquet_table(
@@ -172,24 +198,21 @@ def quality_job(df: DataFrame, dataset: str, curated_path: str, allow_empty: boo
     return report
 
 
-def raw_view_name(cfg: WorkflowConfig) -> str:
-    """Session name of the raw table: normalised database and table names joined by '__'."""
-    return f"{catalog.normalize_name(cfg.database)}__{cfg.raw_table_name}"
-
-
-def crawl_raw_folder(files: DataFrame, lines: DataFrame, cfg: WorkflowConfig) -> DataFrame:
-    """Discover the raw folder's schema and (re)define the raw table as a view over it.
+def crawl_raw_folder(files: DataFrame, lines: DataFrame, cfg: WorkflowConfig) -> tuple[str, dict[str, str]]:
+    """Create or update the raw table from the current CSV objects of the raw folder.
 
-    The view holds the current CSV objects of the folder aligned by header
-    name, as strings; the discovered types are returned as
-    (position, column_name, data_type) of the fixed file.
+    The table takes the columns and types found now; columns that are gone are
+    dropped from it. Returns the name of the saved query over the table and how
+    its columns changed since the last crawl.
     """
     spark = files.sparkSession
     current = landed.current_uploads(files, bucket=cfg.bucket, prefix=cfg.raw_prefix, suffix=".csv")
-    rows, _ = uploads.dialect_rows(current, lines)
-    rows.drop("file_id", "line_no").createOrReplaceTempView(raw_view_name(cfg))
-    fixed = landed.current_uploads(files, bucket=cfg.bucket, key=cfg.data_key)
-    return uploads.schema_discovery(landed.lines_of(lines, fixed))
+    rows = uploads.folder_table(current, lines)
+    changes = catalog.column_changes(catalog.table_schema(spark, cfg.database, cfg.raw_table_name), rows.schema)
+    log.info("raw table %s: column changes %s", cfg.raw_table_name, changes)
+    write_snapshot(rows, cfg.raw_path)
+    table = catalog.register_parquet_table(spark, cfg.database, cfg.raw_table_name, cfg.raw_path, rows.schema)
+    return catalog.save_query(spark, cfg.database, cfg.raw_query, f"SELECT * FROM {table}"), changes
 
 
 def full_refresh(files: DataFrame, lines: DataFrame, cfg: WorkflowConfig) -> PipelineResult:
@@ -198,7 +221,7 @@ def full_refresh(files: DataFrame, lines: DataFrame, cfg: WorkflowConfig) -> Pip
     result = PipelineResult(curated_path=cfg.curated_path)
     stage = "crawl_raw_folder"
     try:
-        crawl_raw_folder(files, lines, cfg)
+        _, result.schema_changes = crawl_raw_folder(files, lines, cfg)
         result.stages.append(stage)
         stage = "clean_job"
         snapshot = clean_job(files, lines, cfg)

@@ -7,13 +7,10 @@ SQL. Tables are external: dropping or redefining one never touches its files.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from lakegate.sources.files import CsvDialect
-
 
 def normalize_name(name: str) -> str:
     """Lower-case, then every character outside a-z, 0-9 and '_' as '_' (one for one)."""
@@ -61,29 +58,6 @@ def register_parquet_table(
     return qualified
 
 
-def register_csv_table(
-    spark: SparkSession,
-    database: str,
-    location: str,
-    schema: T.StructType,
-    dialect: CsvDialect = CsvDialect(),
-    name: str | None = None,
-) -> str:
-    """(Re)define an external CSV table over a folder; the default name is the folder's."""
-    db = ensure_database(spark, database)
-    table = normalize_name(name) if name else folder_table_name(location)
-    qualified = f"{_ident(db)}.{_ident(table)}"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.sql(
-        f"CREATE TABLE {qualified} ({_columns_ddl(schema)}) USING csv "
-        f"OPTIONS (header {_sql_string(str(dialect.header).lower())}, sep {_sql_string(dialect.delimiter)}, "
-        f"quote {_sql_string(dialect.quote)}, escape {_sql_string(dialect.quote)}, "
-        f"multiLine {_sql_string(str(dialect.multi_line).lower())}) "
-        f"LOCATION {_sql_string(location)}"
-    )
-    return qualified
-
-
 def refresh_table(spark: SparkSession, database: str, name: str) -> None:
     """Let a registered table see files that were replaced; does nothing if it isn't registered."""
     db, table = normalize_name(database), normalize_name(name)
@@ -99,9 +73,17 @@ def save_query(spark: SparkSession, database: str, name: str, sql: str) -> str:
     return qualified
 
 
-def run_saved_query(spark: SparkSession, qualified: str) -> DataFrame:
-    return spark.table(qualified)
+def table_schema(spark: SparkSession, database: str, name: str) -> T.StructType:
+    """The columns of a registered table; none if it isn't registered."""
+    qualified = f"{_ident(normalize_name(database))}.{_ident(normalize_name(name))}"
+    return spark.table(qualified).schema if spark.catalog.tableExists(qualified) else T.StructType([])
 
 
-def table_columns(spark: SparkSession, qualified: str) -> Sequence[tuple[str, str]]:
-    return [(f.name, f.dataType.simpleString()) for f in spark.table(qualified).schema.fields]
+def column_changes(old: T.StructType, new: T.StructType) -> dict[str, str]:
+    """Each column that differs between two schemas, as 'added', 'dropped' or 'retyped'."""
+    before, after = ({f.name.lower(): f.dataType for f in schema} for schema in (old, new))
+    return {
+        name: "added" if name not in before else "dropped" if name not in after else "retyped"
+        for name in sorted(before.keys() | after.keys())
+        if before.get(name) != after.get(name)
+    }

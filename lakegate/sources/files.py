@@ -57,22 +57,6 @@ def read_csv(
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, dialect: CsvDialect = CsvDialect()) -> None:
-    """Write a CSV folder that :func:`read_csv` reads back unchanged (no trimming, quotes escaped)."""
-    (
-        df.write.mode("errorifexists")
-        .options(
-            sep=dialect.delimiter,
-            quote=dialect.quote,
-            escape=dialect.quote,
-            header=str(dialect.header).lower(),
-            ignoreLeadingWhiteSpace="false",
-            ignoreTrailingWhiteSpace="false",
-        )
-        .csv(path)
-    )
-
-
 def read_parquet(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """Read a Parquet file or folder with its embedded schema."""
     reader = spark.read

@@ -214,3 +214,37 @@ def test_dialect_rows_match_python_alignment(spark, data_root, folder):
                     for c in uploads.CITY_COLUMNS]
             want.append((fid, start, *pick))
     assert got == sorted(want)
+
+
+def test_crawl_keeps_every_record_and_follows_schema_changes(spark, landing, workdir):
+    files, lines = landing
+    cfg = workflow.WorkflowConfig(zone_root=workdir, database="crawl-test")
+    query, changes = workflow.crawl_raw_folder(_files_at(files, 0), lines, cfg)
+    assert changes == dict.fromkeys(["id", "country", "state", "city", "population"], "added")
+    # The upload with ';' can't be read by name, so both its lines are rows.
+    rows = [tuple(r) for r in spark.table(query).select("id", "country", "state", "city", "population").collect()]
+    assert len(rows) == 7 and ("ID;Country;State;City", None, None, None, None) in rows
+    assert ("007", "A", None, "X", None) in rows and ("9", "R", None, "Q", 1200) in rows
+    fewer = files.where("file_id = 2")
+    query, changes = workflow.crawl_raw_folder(fewer, lines, cfg)
+    assert changes == {"id": "retyped", "population": "dropped"}
+    assert [tuple(r) for r in spark.table(query).orderBy("id").collect()] == [(1, None, "S", "X"), (2, "A", "S", None)]
+
+
+def test_jobs_run_on_paths(spark, workdir):
+    # Made-up file.
+    with open(f"{workdir}/cities.csv", "w") as file:
+        file.write('ID,Country,State,City\n01,A,,"X, Y"\n2,B, ,Z\n')
+    for _ in range(2):
+        workflow.clean_file(spark, f"{workdir}/cities.csv", f"{workdir}/zone/processed")
+        report = workflow.publish_file(spark, f"{workdir}/zone/processed", f"{workdir}/zone/curated")
+    assert report.row_count == 2
+    published = spark.read.parquet(f"{workdir}/zone/curated")
+    assert published.columns == ["ID", "Country", "State", "City"]
+    assert sorted(map(tuple, published.collect())) == [("01", "A", "n/a", "X, Y"), ("2", "B", " ", "Z")]
+    with open(f"{workdir}/cities.csv", "a") as file:
+        file.write("3,,S,W\n")
+    workflow.clean_file(spark, f"{workdir}/cities.csv", f"{workdir}/zone/processed")
+    with pytest.raises(quality.DataQualityError, match="Country"):
+        workflow.publish_file(spark, f"{workdir}/zone/processed", f"{workdir}/zone/curated")
+    assert spark.read.parquet(f"{workdir}/zone/curated").count() == 2
