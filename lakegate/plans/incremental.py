@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,7 +16,7 @@ from lakegate.operators import uploads
 from lakegate.operators.clean import fill_missing
 from lakegate.operators.scans import running_last
 from lakegate.sources import landed
-from lakegate.sources.files import _fs, _rename, path_exists
+from lakegate.sources.files import _fs, _rename, path_exists, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +26,10 @@ BOOKMARK_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in uploads.CITY_COLUMNS]
 )
 
+#: What a city's record says, as its history keeps it.
+HISTORY_VALUES = ("country", "state", "city")
+RECORD_SCHEMA = "id string, file_id bigint, uploaded_at timestamp, country string, state string, city string"
+
 
 def _committed_runs(spark: SparkSession, state_root: str) -> list[str]:
     runs = f"{state_root}/runs"
@@ -59,6 +64,49 @@ def clean_uploads(uploads_df: DataFrame, lines: DataFrame, fill_value: str = DEF
     return filled.select(*BOOKMARK_COLUMNS)
 
 
+def last_records(uploads_df: DataFrame, lines: DataFrame, fill_value: str = DEFAULT_FILL_VALUE) -> DataFrame:
+    """The last record of every id in each upload, read and filled like :func:`clean_uploads`."""
+    rows, _ = uploads.dialect_rows(uploads_df, lines)
+    filled = fill_missing(rows, ["state"], fill_value).where(F.col("id").isNotNull())
+    last = filled.groupBy("file_id", "id").agg(F.max_by(F.struct(*HISTORY_VALUES), "line_no").alias("_last"))
+    return last.join(uploads_df.select("file_id", "uploaded_at"), "file_id").select(
+        "id", "file_id", "uploaded_at", *[F.col(f"_last.{c}").alias(c) for c in HISTORY_VALUES]
+    )
+
+
+def history_periods(records: DataFrame) -> DataFrame:
+    """Periods in which an id's records said the same, from rows of :func:`last_records`.
+
+    An upload without the id ends nothing. An id has one row per upload at most,
+    so the windows hold no more than the number of uploads.
+    """
+    in_order = Window.partitionBy("id").orderBy("uploaded_at", "file_id")
+    said = F.struct(*HISTORY_VALUES)
+    opened = records.withColumn("_before", F.lag(said).over(in_order)).where(~said.eqNullSafe(F.col("_before")))
+    return opened.select(
+        "id",
+        "file_id",
+        *HISTORY_VALUES,
+        F.col("uploaded_at").alias("valid_from"),
+        F.lead("uploaded_at").over(in_order).alias("valid_to"),
+    )
+
+
+def extend_history(files: DataFrame, lines: DataFrame, state_root: str, until=None) -> DataFrame:
+    """Add the uploads not seen before to the dated history of every city; returns the whole history.
+
+    Late uploads take their place by upload time, so the history is the same
+    however the uploads are split over runs. Without new uploads it stays as it is.
+    """
+    spark, path = files.sparkSession, f"{state_root}/history"
+    added = bookmark_clean(files, lines, state_root, until=until, read=last_records)
+    if added or not path_exists(spark, path):
+        runs = [f"{run}/data" for run in _committed_runs(spark, state_root)]
+        records = spark.read.schema(RECORD_SCHEMA).parquet(*runs) if runs else spark.createDataFrame([], RECORD_SCHEMA)
+        write_snapshot(history_periods(records), path)
+    return spark.read.parquet(path)
+
+
 def bookmark_clean(
     files: DataFrame,
     lines: DataFrame,
@@ -67,11 +115,13 @@ def bookmark_clean(
     prefix: str = "city-data/",
     fill_value: str = DEFAULT_FILL_VALUE,
     until=None,
+    read: Callable[[DataFrame, DataFrame, str], DataFrame] = clean_uploads,
 ) -> int:
     """One run of the incremental clean: handle uploads no committed run has handled.
 
     Uploads are the versions in ``bucket`` under ``prefix`` ending in '.csv'
-    (uploaded at or before ``until`` when given). The run's rows and its
+    (uploaded at or before ``until`` when given). The run's rows, which ``read``
+    takes from the uploads, and its
     bookmark entries are written under a pending folder and committed
     together by one rename, so a run stopped before the commit leaves no rows
     and its uploads are handled again by the next run. Returns the number of
@@ -88,7 +138,7 @@ def bookmark_clean(
         return 0
     run_id = uuid.uuid4().hex[:12]
     pending = f"{state_root}/runs/_pending_{run_id}"
-    clean_uploads(new, lines, fill_value).write.mode("errorifexists").parquet(f"{pending}/data")
+    read(new, lines, fill_value).write.mode("errorifexists").parquet(f"{pending}/data")
     new.select("file_id").write.mode("errorifexists").parquet(f"{pending}/handled")
     # The commit: a run's folder becomes visible to readers only by this rename.
     _rename(spark, pending, f"{state_root}/runs/{_run_name(spark, state_root)}-{run_id}")

@@ -77,6 +77,12 @@ def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workflow.curated_rows(spark, cfg)
 
 
+def city_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each city's record said across all uploads of the raw folder, from when and until when."""
+    t = LandingTables(spark, tables_dir)
+    return incremental.extend_history(t.files, t.lines, run_folder(spark, "city_history"))
+
+
 def raw_table_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crawl the raw folder into the raw table and run its saved query: every record, uncleaned."""
     t = LandingTables(spark, tables_dir)

@@ -248,3 +248,29 @@ def test_jobs_run_on_paths(spark, workdir):
     with pytest.raises(quality.DataQualityError, match="Country"):
         workflow.publish_file(spark, f"{workdir}/zone/processed", f"{workdir}/zone/curated")
     assert spark.read.parquet(f"{workdir}/zone/curated").count() == 2
+
+
+def test_city_history_is_the_same_however_uploads_are_split(spark, workdir):
+    # Made-up versions of one file; the second lacks city 1, the last repeats an id.
+    said = [["1,A,,X", "2,B,S,Y"], ["2,B,S,Y"], ["1,A,n/a,X", "2,,S,Y", ",Q,Q,Q"], ["1,A,S,Z", "1,A,S,X", "2,,S,Y"]]
+    days = [T0 + dt.timedelta(days=i) for i in range(len(said))]
+    files = spark.createDataFrame(
+        [(i, "geo-lake-raw", KEY, day, "e") for i, day in enumerate(days)],
+        "file_id bigint, bucket string, object_key string, uploaded_at timestamp, etag string",
+    )
+    lines = spark.createDataFrame(
+        [(i, KEY, n + 1, t) for i, rows in enumerate(said) for n, t in enumerate(["id,country,state,city", *rows])],
+        "file_id bigint, object_key string, line_no int, text string",
+    )
+    want = [
+        ("1", 0, "A", "n/a", "X", days[0], days[3]),
+        ("1", 3, "A", "S", "X", days[3], None),
+        ("2", 0, "B", "S", "Y", days[0], days[2]),
+        ("2", 2, None, "S", "Y", days[2], None),
+    ]
+    rows = lambda df: sorted(map(tuple, df.collect()), key=lambda r: r[:2])
+    assert rows(incremental.extend_history(files, lines, f"{workdir}/whole")) == want
+    # Uploads 1 and 3 first, the others late.
+    incremental.extend_history(files.where("file_id % 2 = 1"), lines, f"{workdir}/split")
+    for _ in range(2):
+        assert rows(incremental.extend_history(files, lines, f"{workdir}/split")) == want
