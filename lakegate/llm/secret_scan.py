@@ -7,15 +7,17 @@ guessing cost is least; a value that stays costly is a secret (``guess``). Words
 are those of all documents, each the cheaper the more documents have it.
 
 Spans are in code points with an exclusive end. Results for odd input: a null or
-empty text has no spans; patterns of different kinds may overlap, but a
-``guess`` span never overlaps another; repeated rows are each scanned.
+empty text has no spans; spans of different kinds may overlap, but a ``guess``
+span never lies within another; repeated rows are each scanned.
 """
 
 from __future__ import annotations
 
 import re
 import string
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 from math import inf, log2
 
 import pyarrow as pa
@@ -36,9 +38,11 @@ _ASSIGN = re.compile(
 # Runs are matched whole, so the least length can stand in the pattern.
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
+# A quoted value ends at its closing quote, any other at white space.
 _CONTEXT = re.compile(
-    r"""\b(?:pwd|pass(?:word|wd|phrase|code)?|credentials?|secret|auth(?:[_-]key)?|private[_-]key)\b["']?(?:\x20*[:=]|\x20is)\x20*["']?([!-~]{8,})""",
-    re.ASCII | re.IGNORECASE,
+    r"""\b(?:pwd|pass(?:word|wd|phrase|code)?|credentials?|secret|auth(?:[_-]key)?|private[_-]key)\b["']?(?:\x20*[:=]|\x20is)\x20*
+    (?:"((?:\\[!-~]|[!\#-\[\]-~]){8,})"|'((?:\\[!-~]|[!-&(-\[\]-~]){8,})'|(?!"[^"\s]{0,7}"|'[^'\s]{0,7}')["']?([!-~]{8,}))""",
+    re.ASCII | re.IGNORECASE | re.VERBOSE,
 )
 _HINTS = ("pass", "secret", "token", "api", "pwd", "credential", "auth", "private")
 
@@ -173,10 +177,13 @@ def secret_spans(text: str, words: dict[str, float] = _PASSWORDS) -> list[tuple[
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     if hinted:
-        taken = sorted((start, end) for start, _, end in found)
+        found.sort()
+        starts = [start for start, _, _ in found]
+        covered = [0, *accumulate((end for _, _, end in found), max)]
         for m in _CONTEXT.finditer(text):
-            start, end = m.span(1)
-            if guess_bits(m[1], words, SECRET_BITS) >= SECRET_BITS and not any(a < end and start < b for a, b in taken):
+            start, end = m.span(m.lastindex)
+            # A pattern may stop within a password; the rest of it is secret too.
+            if covered[bisect_right(starts, start)] < end and guess_bits(text[start:end], words, SECRET_BITS) >= SECRET_BITS:
                 found.append((start, 3, end))
     return sorted(found)
 
