@@ -38,13 +38,14 @@ _ASSIGN = re.compile(
 # Runs are matched whole, so the least length can stand in the pattern.
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-# A quoted value ends at its closing quote, any other at white space.
+# Names such as DB_PASSWORD or clientSecret end in a keyword; only the short ones that also end
+# other words (compass) need a start of their own. A quoted value ends at its closing quote, any other at white space.
 _CONTEXT = re.compile(
-    r"""\b(?:pwd|pass(?:word|wd|phrase|code)?|credentials?|secret|auth(?:[_-]key)?|private[_-]key)\b["']?(?:\x20*[:=]|\x20is)\x20*
+    r"""(?:pwd|pass(?:word|wd|phrase|code)|credentials?|secret|token|(?:api|auth|private|access|secret)[_-]?key|(?<![a-z0-9])(?:pass|auth))["']?(?:\x20*[:=]|\x20is)\x20*
     (?:"((?:\\[!-~]|[!\#-\[\]-~]){8,})"|'((?:\\[!-~]|[!-&(-\[\]-~]){8,})'|(?!"[^"\s]{0,7}"|'[^'\s]{0,7}')["']?([!-~]{8,}))""",
     re.ASCII | re.IGNORECASE | re.VERBOSE,
 )
-_HINTS = ("pass", "secret", "token", "api", "pwd", "credential", "auth", "private")
+_HINTS = ("pass", "secret", "token", "api", "pwd", "credential", "auth", "private", "access")
 
 #: Common parts of passwords, most common first; a word costs the logarithm of its place.
 COMMON_WORDS = """
