@@ -118,8 +118,10 @@ def container_scores(blocks: list[Block]) -> dict[str, float]:
     prose: dict[str, int] = {}
     total = 0
     for block in blocks:
+        if block.aside:  # Never part of the text, so it doesn't count against a container.
+            continue
         size = len(block.text)
-        good = 0 if block.aside or 2 * block.linked > size else size
+        good = 0 if 2 * block.linked > size else size
         total += good
         path = block.path
         while path:
