@@ -25,7 +25,7 @@ from lakegate.llm import grams
 UNKNOWN = "und"
 #: Bytes in an n-gram of lower-cased letters and single spaces.
 WIDTH = 4
-#: Labelled documents that the filters are built from at most: the first by a hash of their id.
+#: About how many labelled documents of each language the filters are built from, chosen by a hash of their id.
 SAMPLE_ROWS = 20_000
 #: Smallest share of a language's n-grams for one to enter its filter, so at most 50,000 enter.
 LEAST_SHARE = 2e-5
@@ -95,13 +95,13 @@ class LanguageFilters:
 
 
 def train(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageFilters:
-    """Build the filters from ``text`` and non-null ``lang`` of at most ``sample_rows`` documents."""
-    chosen = (
-        documents.where(F.col("lang").isNotNull())
-        .select("doc_id", F.col("lang").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
-        .limit(sample_rows)
-    )
+    """Build the filters from ``text`` and non-null ``lang`` of about ``sample_rows`` documents a language.
+
+    A language with no more documents than that is learned from all of them.
+    """
+    labelled = documents.where(F.col("lang").isNotNull()).withColumnRenamed("lang", "label")
+    rates = labelled.groupBy("label").agg((sample_rows / F.count("*")).alias("rate"))
+    chosen = labelled.join(F.broadcast(rates), "label").where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= F.col("rate"))
 
     def count(batches):
         for batch in grams.sliced(batches, "letters"):
@@ -118,9 +118,7 @@ def train(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageFilte
             )
 
     counts = (
-        documents.select("doc_id", letters_only(F.col("text")).alias("letters"))
-        .join(F.broadcast(chosen), "doc_id")
-        .select("label", "letters")
+        chosen.select("label", letters_only(F.col("text")).alias("letters"))
         .mapInArrow(count, "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
