@@ -47,6 +47,14 @@ _ASIDE_NAMES = frozenset(
 )
 
 
+#: Words that turn a name into a remark on the layout, as in "with-sidebar".
+_REMARKS = frozenset("with without has have no not is open closed enabled disabled layout".split())
+#: Names of what readers wrote; however long, it is not the article.
+_COMMENT_NAMES = frozenset("comment comments disqus replies".split())
+#: An element with more than this share of a page's prose holds the article, whatever its name.
+MAIN_SHARE = 0.9
+
+
 class Block(NamedTuple):
     """A block of text: the path of its container, whether it is outside the article, its text, its characters in links."""
 
@@ -56,29 +64,49 @@ class Block(NamedTuple):
     linked: int
 
 
-def _step(tag: str, attributes: str) -> tuple[str, bool]:
-    """A container's generalised name, and whether it marks what is not the article."""
+class _Open(NamedTuple):
+    """An open element: its tag, the containers down to it, and the elements around it that may be no part of the article."""
+
+    tag: str
+    path: str
+    doubts: tuple[int, ...]
+
+
+def _names(attributes: str) -> tuple[list[str], set[str]]:
+    """Generalised classes of an element, and the words of its names that mark what is not the article."""
     names = {kind.lower(): a or b or c for kind, a, b, c in _NAME.findall(attributes)} if attributes else {}
-    words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(names.values())).lower()))
-    classes = sorted(re.sub(r"\d+", "", x) for x in names.get("class", "").lower().split())
-    return ".".join([tag, *classes]), tag in _ASIDE_TAGS or bool(words & _ASIDE_NAMES)
+    words: set[str] = set()
+    for name in " ".join(names.values()).split():
+        parts = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+        if not parts & _REMARKS:
+            words |= parts & _ASIDE_NAMES
+    return sorted(re.sub(r"\d+", "", x) for x in names.get("class", "").lower().split()), words
 
 
 def blocks_of(page: str) -> list[Block]:
-    """The blocks of visible text in page order; unclosed and misplaced tags are tolerated."""
+    """The blocks of visible text in page order; unclosed and misplaced tags are tolerated.
+
+    Tags and names only raise a doubt about an element; one that holds nearly all of
+    the page's prose is no aside, unless it holds comments.
+    """
     page = _UNSEEN.sub(" ", page)
-    found: list[Block] = []
-    open_tags: list[tuple[str, str, bool]] = []  # tag, path down to it, aside
+    found: list[tuple[_Open, str, int]] = []
+    opened: list[_Open] = []
+    outside = _Open("", "", ())
+    headings: set[int] = set()  # Header elements with a heading of their own.
+    headers: dict[int, bool] = {}  # Header elements, and whether they lie within another container.
+    comments: set[int] = set()
     parts: list[str] = []
-    at = linked = 0
-    in_link = False
+    at = linked = n_doubts = 0
+    in_link = in_heading = False
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            _, path, aside = open_tags[-1] if open_tags else ("", "", False)
-            found.append(Block(path, aside, text, linked))
+            found.append((opened[-1] if opened else outside, text, linked))
+            if in_heading and 2 * linked <= len(text):
+                headings.update(found[-1][0].doubts)
         parts.clear()
         linked = 0
 
@@ -89,27 +117,51 @@ def blocks_of(page: str) -> list[Block]:
             linked += len(text) * in_link
         at = tag.end()
         closing, name = tag[1], (tag[2] or "").lower()
-        if name in _CONTAINERS:
-            end_block()
-            in_link = False
-            if not closing:
-                step, aside = _step(name, tag[3])
-                _, above, above_aside = open_tags[-1] if open_tags else ("", "", False)
-                # The head line of an article is part of it; that of the page is not.
-                aside = aside or name == "header" and "/article" not in above
-                open_tags.append((name, f"{above}/{step}", above_aside or aside))
-            elif any(name == x[0] for x in open_tags):
-                while open_tags.pop()[0] != name:
-                    pass
-        elif name in _BLOCKS:
+        container = name in _CONTAINERS
+        if container or name in _BLOCKS:
             end_block()
+            in_heading = not closing and name in ("h1", "h2")
+            if container:
+                in_link = False
+            elif opened and opened[-1].tag == "p" and not closing:
+                opened.pop()  # A new block ends a paragraph.
+            if closing:
+                if any(name == x.tag for x in opened if container or x.tag not in _CONTAINERS):
+                    while opened.pop().tag != name:
+                        pass
+                continue
+            classes, words = _names(tag[3])
+            above = opened[-1] if opened else outside
+            doubts = above.doubts
+            if name == "header" or name in _ASIDE_TAGS or words and name not in ("html", "body", "main", "article"):
+                n_doubts += 1
+                doubts += (n_doubts,)
+                if name == "header" and not words:
+                    headers[n_doubts] = above.path.rpartition("/")[2].partition(".")[0] not in ("", "html", "body")
+                if words & _COMMENT_NAMES:
+                    comments.add(n_doubts)
+            if container:
+                opened.append(_Open(name, f"{above.path}/{'.'.join([name, *classes])}", doubts))
+            elif doubts != above.doubts or any(name == x.tag for x in opened):
+                opened.append(_Open(name, above.path, doubts))
         elif name == "a":
             in_link = not closing
         elif name == "br":
             parts.append(" ")
     parts.append(html.unescape(page[at:]))
     end_block()
-    return found
+
+    held: dict[int, int] = {}
+    total = 0
+    for element, text, linked in found:
+        if 2 * linked <= len(text):
+            total += len(text)
+            for doubt in element.doubts:
+                held[doubt] = held.get(doubt, 0) + len(text)
+    # The head lines of an article are part of it; those of the page are not.
+    cleared = {x for x, within in headers.items() if within and x in headings}
+    cleared |= {x for x, size in held.items() if size > MAIN_SHARE * total and x not in comments}
+    return [Block(element.path, not cleared.issuperset(element.doubts), text, linked) for element, text, linked in found]
 
 
 def container_scores(blocks: list[Block]) -> dict[str, float]:

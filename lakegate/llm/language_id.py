@@ -99,7 +99,7 @@ def train(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageFilte
 
     A language with no more documents than that is learned from all of them.
     """
-    labelled = documents.where(F.col("lang").isNotNull()).withColumnRenamed("lang", "label")
+    labelled = documents.where(F.col("lang").isNotNull()).select("doc_id", "text", F.col("lang").alias("label"))
     rates = labelled.groupBy("label").agg((sample_rows / F.count("*")).alias("rate"))
     chosen = labelled.join(F.broadcast(rates), "label").where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= F.col("rate"))
 

@@ -263,8 +263,12 @@ def _model_bytes(path: str) -> bytes:
 
 
 def encode_pieces(documents: DataFrame, model_path: str, column: str = "piece_ids") -> DataFrame:
-    """Add the piece ids of every whole text; the model is read on the driver and sent with the tasks."""
+    """Add the piece ids of every whole text; the model is read on the driver and sent with the tasks.
+
+    A column of that name is replaced.
+    """
     model = _model_bytes(model_path)
+    documents = documents.drop(column)
     schema = documents.select("*", F.lit(None).cast("array<int>").alias(column)).schema
     place = documents.columns.index("text")
 
@@ -281,8 +285,9 @@ def encode_pieces(documents: DataFrame, model_path: str, column: str = "piece_id
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, ids: str = "piece_ids", column: str = "decoded") -> DataFrame:
-    """Add the text that the ids in column ``ids`` stand for."""
+    """Add the text that the ids in column ``ids`` stand for; a column of that name is replaced."""
     model = _model_bytes(model_path)
+    encoded = encoded.drop(column)
     schema = encoded.select("*", F.lit(None).cast("string").alias(column)).schema
     place = encoded.columns.index(ids)
 

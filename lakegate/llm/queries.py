@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm import decontamination, html_extraction, jaccard_join, language_id, piece_transducer
-from lakegate.llm import quality_classifier, quality_rules, secret_scan, token_counts
+from lakegate.llm import collocations, decontamination, html_extraction, jaccard_join, language_id, personal_data
+from lakegate.llm import piece_transducer, quality_classifier, quality_rules, secret_scan, token_counts
 from lakegate.session import read_table
 
 
@@ -98,3 +98,23 @@ def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return html_extraction.extract_main_text(read_table(spark, tables_dir, "pages")).withColumn(
         "n_chars", F.length("text").cast("long")
     )
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document: counts by pattern, a digest of the patterns' spans, and all spans."""
+    documents = read_table(spark, tables_dir, "documents")
+    found = personal_data.find_personal_data(documents, personal_data.train(documents))
+    kinds = personal_data.PATTERN_KINDS
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    by_pattern = F.filter("found", lambda s: s["kind"].isin(*kinds))
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(secret_scan.joined(by_pattern), 256).alias("base_sha256"),
+        secret_scan.joined(F.col("found")).alias("spans"),
+    )
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep company most."""
+    return collocations.mine_phrases(read_table(spark, tables_dir, "documents"))

@@ -84,6 +84,13 @@ _CHOICE = log2(len(_ALPHABETS))
 _BRUTE = {c: [log2(len(a)) if c in a else inf for a in _ALPHABETS] for c in _ALPHABETS[-1]}
 
 
+# Names as code writes them, and a whole value made of them with brackets or a link: a call, a lookup, a placeholder.
+_NAME = r"_*(?:[a-z]{2,}|[A-Z]{2,}|[A-Z][a-z]{2,})(?:_?(?:[a-z]{2,}|[A-Z]{2,}|[A-Z][a-z]{2,}))*+[0-9]{0,2}"
+_CODE = re.compile(rf"(?=[^(\[{{<:\s]*+(?:[(\[{{<]|://))[^\w\s]{{0,3}}{_NAME}(?:[^\w\s]{{1,5}}{_NAME})*+[^\w\s]*+(?!\S)", re.ASCII)
+#: Bits of a value that is code: it can be read in the program, not guessed.
+CODE_BITS = 12.0
+
+
 def _brute_bits(part: str) -> float:
     """Cost of a part in the smallest alphabet that has all its characters."""
     return _CHOICE + min(map(sum, zip(*(_BRUTE.get(c, _BRUTE[" "]) for c in part))))
@@ -103,6 +110,8 @@ def guess_bits(value: str, words: dict[str, float] = _PASSWORDS, limit: float =
     bit for the choice of its kind. Costs from ``limit`` on may be given as infinite.
     Work grows in proportion to the length of the value.
     """
+    if _CODE.match(value):
+        return CODE_BITS
     lower = value.lower()
     plain = lower.translate(_LEET)
     best = [0.0] + [inf] * len(value)
@@ -217,9 +226,14 @@ def joined(spans: Column) -> Column:
 
 
 def redact(text: str, mark: str = "[SECRET]", words: dict[str, float] = _PASSWORDS) -> str:
-    """The text with every secret, overlapping ones together, replaced by ``mark``."""
+    """The text with every secret, overlapping ones together, replaced by ``mark``.
+
+    An assignment whose value is code, such as a call, stays.
+    """
     out, at = [], 0
-    for start, _, end in secret_spans(text, words):
+    for start, kind, end in secret_spans(text, words):
+        if kind == 0 and _CODE.match(text, _ASSIGN.match(text, start).start(2)):
+            continue
         if start >= at:
             out += [text[at:start], mark]
         at = max(at, end)
