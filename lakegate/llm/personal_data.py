@@ -209,7 +209,12 @@ class Field(NamedTuple):
 
 
 def fit(chunks: Chunks, steps: int = 300) -> Field:
-    """Potentials that best explain each node's label by its features and the labels linked to it."""
+    """Potentials that best explain each node's label by its features and the labels linked to it.
+
+    In every second step chunks with another mention are explained without their own
+    features, so that a mention can decide a chunk that looks like none seen before.
+    Chunks that no pattern finds although one finds another mention teach nothing.
+    """
     field = Field(np.zeros((_BUCKETS, _LABELS)), np.zeros((_LABELS, _LABELS)), np.zeros((_LABELS, _LABELS)))
     if not chunks.label.any():
         return field
@@ -218,12 +223,15 @@ def fit(chunks: Chunks, steps: int = 300) -> Field:
     (before, after), (left, right) = chunks.chain.T, chunks.skip.T
     ends, starts = _sum_into(n, after, one[before]), _sum_into(n, before, one[after])
     mentions = _sum_into(n, np.concatenate([left, right]), one[np.concatenate([right, left])])
+    taught = ((chunks.label > 0) | (mentions[:, 1:].sum(axis=1) == 0))[:, None] / n
     flat, seen = chunks.features.ravel(), [np.full_like(x, 1e-8) for x in field]
-    for _ in range(steps):
-        score = field.unary[chunks.features].sum(axis=1) + ends @ field.chain + starts @ field.chain.T + mentions @ field.skip
-        wrong = (_softmax(score) - one) / n
+    alone = np.maximum(1 - mentions.sum(axis=1), 0)[:, None]
+    for step in range(steps):
+        looks = alone if step % 2 else np.ones_like(alone)
+        score = looks * field.unary[chunks.features].sum(axis=1) + ends @ field.chain + starts @ field.chain.T + mentions @ field.skip
+        wrong = (_softmax(score) - one) * taught
         skip = mentions.T @ wrong
-        slopes = _sum_into(_BUCKETS, flat, np.repeat(wrong, _WIDTH, axis=0)), ends.T @ wrong + wrong.T @ starts, (skip + skip.T) / 2
+        slopes = _sum_into(_BUCKETS, flat, np.repeat(looks * wrong, _WIDTH, axis=0)), ends.T @ wrong + wrong.T @ starts, (skip + skip.T) / 2
         for weight, slope, total in zip(field, slopes, seen):
             slope = slope + 1e-5 * weight
             total += slope**2
