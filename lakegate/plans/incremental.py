@@ -16,7 +16,7 @@ from lakegate.operators import uploads
 from lakegate.operators.clean import fill_missing
 from lakegate.operators.scans import running_last
 from lakegate.sources import landed
-from lakegate.sources.files import _fs, _rename, path_exists, write_snapshot
+from lakegate.sources.files import _fs, _rename, path_exists, snapshot_folder, snapshot_rows, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -100,11 +100,11 @@ def extend_history(files: DataFrame, lines: DataFrame, state_root: str, until=No
     """
     spark, path = files.sparkSession, f"{state_root}/history"
     added = bookmark_clean(files, lines, state_root, until=until, read=last_records)
-    if added or not path_exists(spark, path):
+    if added or not snapshot_folder(spark, path):
         runs = [f"{run}/data" for run in _committed_runs(spark, state_root)]
         records = spark.read.schema(RECORD_SCHEMA).parquet(*runs) if runs else spark.createDataFrame([], RECORD_SCHEMA)
         write_snapshot(history_periods(records), path)
-    return spark.read.parquet(path)
+    return snapshot_rows(spark, path)
 
 
 def bookmark_clean(

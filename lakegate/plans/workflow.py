@@ -34,7 +34,7 @@ from lakegate.operators.quality import (
 )
 from lakegate.operators.scans import stored
 from lakegate.sources import catalog, landed
-from lakegate.sources.files import CsvDialect, read_csv, read_parquet, snapshot_rows, write_snapshot
+from lakegate.sources.files import CsvDialect, read_csv, read_parquet, snapshot_folder, snapshot_rows, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -65,10 +65,6 @@ class WorkflowConfig:
     def processed_path(self) -> str:
         return f"{self.zone_root}/processed/city_data.parquet"
 
-    @property
-    def processed_location(self) -> str:
-        return f"{self.zone_root}/processed"
-
     @property
     def curated_path(self) -> str:
         return f"{self.zone_root}/curated/output"
@@ -78,6 +74,10 @@ class WorkflowConfig:
         return self.raw_table or catalog.folder_table_name(self.raw_prefix)
 
 
+class MissingSourceError(Exception):
+    """The object that a job reads has no current version."""
+
+
 @dataclass
 class PipelineResult:
     """What a workflow run did: the stages that finished, the quality report and the outputs."""
@@ -141,19 +141,22 @@ def clean_job(files: DataFrame, lines: DataFrame, cfg: WorkflowConfig) -> DataFr
     """Read the fixed object, fill missing State and overwrite the processed snapshot.
 
     The row count is observed during the write, so the data is read once.
-    Returns the written snapshot.
+    Returns the written snapshot. Without a version of the object the job fails
+    before it writes anything.
     """
     spark = files.sparkSession
+    if landed.select_uploads(files, bucket=cfg.bucket, key=cfg.data_key).isEmpty():
+        raise MissingSourceError(f"there is no {cfg.data_key} in {cfg.bucket}")
     rows = clean(csv_scan(files, lines, cfg.bucket, cfg.data_key), cfg)
     from pyspark.sql import Observation
 
     seen = Observation("clean_job")
     observed = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
     log_preview(rows)
-    write_snapshot(observed, cfg.processed_path)
+    folder = write_snapshot(observed, cfg.processed_path)
     log.info("clean job wrote %s rows", seen.get.get("rows"))
-    catalog.refresh_table(spark, cfg.database, cfg.processed_table)
-    return spark.read.parquet(cfg.processed_path)
+    catalog.move_table(spark, cfg.database, cfg.processed_table, folder)
+    return spark.read.parquet(folder)
 
 
 def clean_file(
@@ -172,14 +175,16 @@ def clean_file(
 
 def publish_file(spark: SparkSession, processed_path: str, curated_path: str) -> QualityReport:
     """The quality job on a Parquet file or folder: publish it unchanged if no column holds a NULL."""
-    return quality_job(read_parquet(spark, processed_path), processed_path, curated_path)
+    folder = snapshot_folder(spark, processed_path) or processed_path
+    return quality_job(read_parquet(spark, folder), processed_path, curated_path)
 
 
 def register_processed(spark: SparkSession, cfg: WorkflowConfig) -> str:
-    """Define the processed table over the snapshot's parent folder and its saved query."""
-    table = catalog.register_parquet_table(
-        spark, cfg.database, cfg.processed_table, cfg.processed_location, PROCESSED_SCHEMA
-    )
+    """Define the processed table over the current snapshot and its saved query."""
+    folder = snapshot_folder(spark, cfg.processed_path)
+    if folder is None:
+        raise MissingSourceError(f"there is no snapshot at {cfg.processed_path}")
+    table = catalog.register_parquet_table(spark, cfg.database, cfg.processed_table, folder, PROCESSED_SCHEMA)
     return catalog.save_query(spark, cfg.database, cfg.saved_query, f"SELECT * FROM {table}")
 
 
@@ -210,8 +215,8 @@ def crawl_raw_folder(files: DataFrame, lines: DataFrame, cfg: WorkflowConfig) ->
     rows = uploads.folder_table(current, lines)
     changes = catalog.column_changes(catalog.table_schema(spark, cfg.database, cfg.raw_table_name), rows.schema)
     log.info("raw table %s: column changes %s", cfg.raw_table_name, changes)
-    write_snapshot(rows, cfg.raw_path)
-    table = catalog.register_parquet_table(spark, cfg.database, cfg.raw_table_name, cfg.raw_path, rows.schema)
+    folder = write_snapshot(rows, cfg.raw_path)
+    table = catalog.register_parquet_table(spark, cfg.database, cfg.raw_table_name, folder, rows.schema)
     return catalog.save_query(spark, cfg.database, cfg.raw_query, f"SELECT * FROM {table}"), changes
 
 
@@ -232,7 +237,7 @@ def full_refresh(files: DataFrame, lines: DataFrame, cfg: WorkflowConfig) -> Pip
         stage = "quality_job"
         result.report = quality_job(snapshot, "processed_cities", cfg.curated_path)
         result.stages.append(stage)
-    except (DataQualityError, EmptyInputError) as exc:
+    except (DataQualityError, EmptyInputError, MissingSourceError) as exc:
         result.failed_stage, result.error = stage, exc
         if isinstance(exc, DataQualityError):
             result.report = exc.report
@@ -254,9 +259,7 @@ def clean_folder_job(files: DataFrame, lines: DataFrame, cfg: WorkflowConfig, ou
     current = landed.current_uploads(files, bucket=cfg.bucket, prefix=cfg.raw_prefix, suffix=".csv")
     rows, skipped = uploads.dialect_rows(current, lines)
     filled = fill_missing(rows.drop("file_id", "line_no"), cfg.fill_columns, cfg.fill_value)
-    write_snapshot(filled, output_path)
-    skipped_path = write_snapshot(skipped, f"{output_path}_skipped")
-    return spark.read.parquet(output_path), spark.read.parquet(skipped_path)
+    return spark.read.parquet(write_snapshot(filled, output_path)), spark.read.parquet(write_snapshot(skipped, f"{output_path}_skipped"))
 
 
 def quarantine_job(
@@ -274,7 +277,7 @@ def quarantine_job(
     judged = stored(fill_missing(rows.drop("file_id"), cfg.fill_columns, cfg.fill_value))
     sound = F.size("problems") == 0
     # The bad records go first, so that no record is missing from both if the job stops in between.
-    write_snapshot(skipped, f"{quarantine_path}_skipped")
-    write_snapshot(judged.where(~sound), quarantine_path)
-    write_snapshot(judged.where(sound), cfg.curated_path)
-    return tuple(spark.read.parquet(p) for p in (cfg.curated_path, quarantine_path, f"{quarantine_path}_skipped"))
+    left_out = write_snapshot(skipped, f"{quarantine_path}_skipped")
+    bad = write_snapshot(judged.where(~sound), quarantine_path)
+    published = write_snapshot(judged.where(sound), cfg.curated_path)
+    return tuple(spark.read.parquet(folder) for folder in (published, bad, left_out))

@@ -58,11 +58,12 @@ def register_parquet_table(
     return qualified
 
 
-def refresh_table(spark: SparkSession, database: str, name: str) -> None:
-    """Let a registered table see files that were replaced; does nothing if it isn't registered."""
-    db, table = normalize_name(database), normalize_name(name)
-    if spark.catalog.tableExists(f"{_ident(db)}.{_ident(table)}"):
-        spark.catalog.refreshTable(f"{_ident(db)}.{_ident(table)}")
+def move_table(spark: SparkSession, database: str, name: str, location: str) -> None:
+    """Let a registered table read another folder from now on; does nothing if it isn't registered."""
+    qualified = f"{_ident(normalize_name(database))}.{_ident(normalize_name(name))}"
+    if spark.catalog.tableExists(qualified):
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_sql_string(location)}")
+        spark.catalog.refreshTable(qualified)
 
 
 def save_query(spark: SparkSession, database: str, name: str, sql: str) -> str:

@@ -93,47 +93,55 @@ def _delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def _split(path: str) -> tuple[str, str]:
-    parent, _, base = path.rstrip("/").rpartition("/")
-    return parent, base
+def _committed_version(spark: SparkSession, path: str) -> str | None:
+    commits = f"{path}/_commits"
+    if not path_exists(spark, commits):
+        return None
+    fs, p = _fs(spark, commits)
+    return max((status.getPath().getName() for status in fs.listStatus(p)), default=None)
+
+
+def snapshot_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder with the rows of the snapshot at ``path``; None when there is none yet."""
+    version = _committed_version(spark, path)
+    return version and f"{path}/{version}"
 
 
 def write_snapshot(df: DataFrame, path: str) -> str:
-    """Replace the Parquet snapshot at ``path`` with the rows of ``df``, unpartitioned.
-
-    The rows are written to a staging folder first; only a complete write is
-    swapped in, so a failed write keeps the earlier snapshot. Staging and
-    superseded snapshots live in sibling folders whose names start with '_',
-    which Spark's file listing skips, so a table over the parent folder never
-    reads them. The superseded snapshot is kept (under ``_superseded``) for
-    the store's retention rules rather than deleted. Rerunning with the same
-    rows gives the same snapshot (no append). Returns ``path``.
+    """Replace the snapshot at ``path`` with the rows of ``df``, unpartitioned.
+
+    Every snapshot has a folder of its own below ``path``. It becomes the current
+    one when an empty file with its name appears in ``_commits``, which every store
+    creates in one step, so readers find the earlier or the new snapshot whole
+    wherever a writer stops. Earlier snapshots are left to the store's retention
+    rules. Rerunning with the same rows gives the same snapshot (no append).
+    Returns the new folder; :func:`snapshot_folder` finds it again.
     """
     spark = df.sparkSession
-    token = uuid.uuid4().hex[:12]
-    parent, base = _split(path)
-    staging = f"{parent}/_staging_{base}_{token}"
+    path = path.rstrip("/")
+    earlier = _committed_version(spark, path)
+    version = f"{int(earlier.partition('-')[0]) + 1 if earlier else 1:08d}-{uuid.uuid4().hex[:12]}"
+    folder = f"{path}/{version}"
     try:
-        df.write.mode("errorifexists").parquet(staging)
+        df.write.mode("errorifexists").parquet(folder)
     except Exception:
-        _delete_own(spark, staging)
+        _delete_own(spark, folder)
         raise
-    earlier = f"{parent}/_superseded/{base}/{token}"
-    replaces = path_exists(spark, path)
-    if replaces:
-        _rename(spark, path, earlier)
-    try:
-        _rename(spark, staging, path)
-    except Exception:
-        if replaces:
-            _rename(spark, earlier, path)
-        raise
-    log.info("snapshot written to %s", path)
-    return path
+    commit_snapshot(spark, path, version)
+    log.info("snapshot written to %s", folder)
+    return folder
+
+
+def commit_snapshot(spark: SparkSession, path: str, version: str) -> None:
+    """Make a completely written version the current snapshot."""
+    fs, commit = _fs(spark, f"{path}/_commits/{version}")
+    if not fs.createNewFile(commit):
+        raise OSError(f"could not commit {commit}")
 
 
-def snapshot_rows(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """The rows of a snapshot, or no rows (with ``schema``) when there is none yet."""
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
+def snapshot_rows(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """The rows of the current snapshot, or no rows (with ``schema``) when there is none yet."""
+    folder = snapshot_folder(spark, path)
+    if folder:
+        return spark.read.parquet(folder)
     return spark.createDataFrame([], schema or T.StructType([]))

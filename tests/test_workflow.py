@@ -74,7 +74,7 @@ def test_failed_write_keeps_the_earlier_snapshot(spark, workdir):
     bad = spark.range(3).select(F.raise_error(F.lit("boom")).cast("string").alias("v"))
     with pytest.raises(Exception):
         fsrc.write_snapshot(bad, target)
-    assert [r.v for r in spark.read.parquet(target).collect()] == ["a"]
+    assert [r.v for r in fsrc.snapshot_rows(spark, target).collect()] == ["a"]
 
 
 def test_quality_job_refuses_empty_input(spark, workdir):
@@ -239,7 +239,7 @@ def test_jobs_run_on_paths(spark, workdir):
         workflow.clean_file(spark, f"{workdir}/cities.csv", f"{workdir}/zone/processed")
         report = workflow.publish_file(spark, f"{workdir}/zone/processed", f"{workdir}/zone/curated")
     assert report.row_count == 2
-    published = spark.read.parquet(f"{workdir}/zone/curated")
+    published = fsrc.snapshot_rows(spark, f"{workdir}/zone/curated")
     assert published.columns == ["ID", "Country", "State", "City"]
     assert sorted(map(tuple, published.collect())) == [("01", "A", "n/a", "X, Y"), ("2", "B", " ", "Z")]
     with open(f"{workdir}/cities.csv", "a") as file:
@@ -247,7 +247,7 @@ def test_jobs_run_on_paths(spark, workdir):
     workflow.clean_file(spark, f"{workdir}/cities.csv", f"{workdir}/zone/processed")
     with pytest.raises(quality.DataQualityError, match="Country"):
         workflow.publish_file(spark, f"{workdir}/zone/processed", f"{workdir}/zone/curated")
-    assert spark.read.parquet(f"{workdir}/zone/curated").count() == 2
+    assert fsrc.snapshot_rows(spark, f"{workdir}/zone/curated").count() == 2
 
 
 def test_city_history_is_the_same_however_uploads_are_split(spark, workdir):
@@ -274,3 +274,38 @@ def test_city_history_is_the_same_however_uploads_are_split(spark, workdir):
     incremental.extend_history(files.where("file_id % 2 = 1"), lines, f"{workdir}/split")
     for _ in range(2):
         assert rows(incremental.extend_history(files, lines, f"{workdir}/split")) == want
+
+
+def test_a_writer_stopped_at_any_step_leaves_a_whole_snapshot(spark, workdir, monkeypatch):
+    target = f"{workdir}/snap"
+    rows = lambda *values: spark.createDataFrame([(v,) for v in values], "v string")
+    read = lambda: sorted(r.v for r in fsrc.snapshot_rows(spark, target, "v string").collect())
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:  # After the rows are written and before they are committed.
+        patch.setattr(fsrc, "commit_snapshot", stop)
+        with pytest.raises(KeyboardInterrupt):
+            fsrc.write_snapshot(rows("lost"), target)
+        assert read() == []
+    fsrc.write_snapshot(rows("a", "b"), target)
+    opened = fsrc.snapshot_rows(spark, target)
+    with monkeypatch.context() as patch:
+        patch.setattr(fsrc, "commit_snapshot", stop)
+        with pytest.raises(KeyboardInterrupt):
+            fsrc.write_snapshot(rows("c"), target)
+    assert read() == ["a", "b"]
+    fsrc.write_snapshot(rows("d"), target)
+    assert read() == ["d"] and opened.count() == 2  # Who reads the earlier snapshot can go on.
+
+
+def test_a_missing_data_file_fails_the_clean_job_and_changes_nothing(spark, landing, workdir):
+    files, lines = landing
+    cfg = workflow.WorkflowConfig(zone_root=workdir)
+    assert workflow.full_refresh(_files_at(files, 0), lines, cfg).succeeded
+    before = fsrc.snapshot_folder(spark, cfg.processed_path), fsrc.snapshot_folder(spark, cfg.curated_path)
+    gone = workflow.full_refresh(files.where(F.col("object_key") != KEY), lines, cfg)
+    assert gone.failed_stage == "clean_job" and gone.stages == ["crawl_raw_folder"]
+    assert before == (fsrc.snapshot_folder(spark, cfg.processed_path), fsrc.snapshot_folder(spark, cfg.curated_path))
+    assert spark.table("city_data_db.city_data_processed").count() == 4
