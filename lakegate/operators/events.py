@@ -275,24 +275,3 @@ def split_location(c: F.Column) -> tuple[F.Column, F.Column]:
     """(bucket, prefix) of an 's3://bucket/prefix' location."""
     m = r"^s3://([^/]*)/?(.*)$"
     return F.regexp_extract(c, m, 1), F.regexp_extract(c, m, 2)
-
-
-def missing_source_report(catalog: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Catalog tables whose location holds no current object (the tables stay; this only reports)."""
-    bucket, prefix = split_location(F.col("location"))
-    tables = catalog.where(
-        F.col("location").isNotNull()
-        & F.col("location").startswith("s3://")
-        & (F.coalesce(F.col("table_type"), F.lit("")) != "VIRTUAL_VIEW")
-    ).select("database_name", "table_name", "location", bucket.alias("_bucket"), prefix.alias("_prefix"))
-    found = (
-        inventory.join(
-            tables,
-            (inventory["bucket"] == tables["_bucket"]) & inventory["object_key"].startswith(tables["_prefix"]),
-        )
-        .select("database_name", "table_name")
-        .distinct()
-    )
-    return tables.join(found, ["database_name", "table_name"], "left_anti").select(
-        "database_name", "table_name", "location"
-    )

@@ -369,11 +369,15 @@ def judged_rows(uploads: DataFrame, lines: DataFrame, filled: str = "state", col
 
 def _records_by_name(uploads: DataFrame, lines: DataFrame, required: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Data records with their upload's header names (_names), and the uploads skipped for their header."""
+    data, heads = records_by_name(uploads, lines, required)
+    return data, heads.where(~F.col("_usable")).select("file_id", "object_key")
+
+
+def records_by_name(uploads: DataFrame, lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """Data records of uploads that can be read by name, and every upload's header with its _names and whether it is _usable."""
     records = landed.parse_records(landed.lines_of(lines, uploads))
     heads = _named_headers(records, uploads, required)
-    skipped = heads.where(~F.col("_usable")).select("file_id", "object_key")
-    data = records.join(heads.where("_usable"), "file_id").where(F.col("line_no") > F.col("header_line"))
-    return data, skipped
+    return records.join(heads.where("_usable"), "file_id").where(F.col("line_no") > F.col("header_line")), heads
 
 
 def _named_headers(records: DataFrame, uploads: DataFrame, required: Sequence[str]) -> DataFrame:

@@ -43,10 +43,15 @@ def _committed_runs(spark: SparkSession, state_root: str) -> list[str]:
 
 def bookmark_output(spark: SparkSession, state_root: str) -> DataFrame:
     """Every row appended by committed runs."""
+    return run_rows(spark, state_root, BOOKMARK_SCHEMA)
+
+
+def run_rows(spark: SparkSession, state_root: str, schema: T.StructType | str) -> DataFrame:
+    """What committed runs took from the uploads they handled."""
     runs = _committed_runs(spark, state_root)
     if not runs:
-        return spark.createDataFrame([], BOOKMARK_SCHEMA)
-    return spark.read.schema(BOOKMARK_SCHEMA).parquet(*[f"{r}/data" for r in runs])
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{r}/data" for r in runs])
 
 
 def handled_uploads(spark: SparkSession, state_root: str) -> DataFrame:
@@ -101,9 +106,7 @@ def extend_history(files: DataFrame, lines: DataFrame, state_root: str, until=No
     spark, path = files.sparkSession, f"{state_root}/history"
     added = bookmark_clean(files, lines, state_root, until=until, read=last_records)
     if added or not snapshot_folder(spark, path):
-        runs = [f"{run}/data" for run in _committed_runs(spark, state_root)]
-        records = spark.read.schema(RECORD_SCHEMA).parquet(*runs) if runs else spark.createDataFrame([], RECORD_SCHEMA)
-        write_snapshot(history_periods(records), path)
+        write_snapshot(history_periods(run_rows(spark, state_root, RECORD_SCHEMA)), path)
     return snapshot_rows(spark, path)
 
 
@@ -120,17 +123,26 @@ def bookmark_clean(
     """One run of the incremental clean: handle uploads no committed run has handled.
 
     Uploads are the versions in ``bucket`` under ``prefix`` ending in '.csv'
-    (uploaded at or before ``until`` when given). The run's rows, which ``read``
-    takes from the uploads, and its
+    (uploaded at or before ``until`` when given). Returns the number of uploads handled.
+    """
+    chosen = landed.select_uploads(files, bucket=bucket, prefix=prefix, suffix=".csv")
+    if until is not None:
+        chosen = chosen.where(F.col("uploaded_at") <= F.lit(until))
+    return handle_uploads(chosen, lines, state_root, lambda new, text: read(new, text, fill_value))
+
+
+def handle_uploads(
+    chosen: DataFrame, lines: DataFrame, state_root: str, read: Callable[[DataFrame, DataFrame], DataFrame]
+) -> int:
+    """One run over those of the ``chosen`` uploads that no committed run has handled.
+
+    The run's rows, which ``read`` takes from the uploads, and its
     bookmark entries are written under a pending folder and committed
     together by one rename, so a run stopped before the commit leaves no rows
     and its uploads are handled again by the next run. Returns the number of
     uploads handled.
     """
-    spark = files.sparkSession
-    chosen = landed.select_uploads(files, bucket=bucket, prefix=prefix, suffix=".csv")
-    if until is not None:
-        chosen = chosen.where(F.col("uploaded_at") <= F.lit(until))
+    spark = chosen.sparkSession
     new = chosen.join(handled_uploads(spark, state_root), "file_id", "left_anti").cache()
     count = new.count()
     if count == 0:
@@ -138,7 +150,7 @@ def bookmark_clean(
         return 0
     run_id = uuid.uuid4().hex[:12]
     pending = f"{state_root}/runs/_pending_{run_id}"
-    read(new, lines, fill_value).write.mode("errorifexists").parquet(f"{pending}/data")
+    read(new, lines).write.mode("errorifexists").parquet(f"{pending}/data")
     new.select("file_id").write.mode("errorifexists").parquet(f"{pending}/handled")
     # The commit: a run's folder becomes visible to readers only by this rename.
     _rename(spark, pending, f"{state_root}/runs/{_run_name(spark, state_root)}-{run_id}")

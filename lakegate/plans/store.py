@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakegate.operators import crawl
 from lakegate.operators import events as ev
 from lakegate.sources import landed
 from lakegate.plans.tables import LandingTables
@@ -61,4 +62,4 @@ def normalized_table_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def missing_source_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog tables whose location holds no current object."""
     t = LandingTables(spark, tables_dir)
-    return ev.missing_source_report(t.catalog, ev.object_inventory(t.events))
+    return crawl.missing_source_report(t.catalog, ev.object_inventory(t.events))
