@@ -15,25 +15,33 @@ from lakegate.functions.expressions import inferred_type, inferred_type_checks
 from lakegate.operators import uploads as up
 from lakegate.operators.events import split_location
 
-#: One row per upload and named column; an upload that can't be read by name has one row without a name.
+#: One row per upload and named column, and one without a name that counts the upload's records, NULL if it can't be read by name.
 FACTS_SCHEMA = "file_id bigint, column_name string, place int, n_values bigint, all_bigint boolean, all_double boolean"
 
 
 def column_facts(uploads: DataFrame, lines: DataFrame) -> DataFrame:
-    """Facts (FACTS_SCHEMA) about every named column of the given uploads; names are lower-cased and trimmed."""
+    """Facts (FACTS_SCHEMA) about the records and every named column of the given uploads; names are lower-cased and trimmed."""
     data, heads = up.records_by_name(uploads, lines)
     named = F.transform("_names", lambda name, i: F.struct(name.alias("column_name"), F.try_element_at("fields", i + 1).alias("value")))
-    values = data.select("file_id", F.inline(named)).where("column_name IS NOT NULL AND value IS NOT NULL")
+    named = F.filter(named, lambda f: f["column_name"].isNotNull() & f["value"].isNotNull())
+    nothing = F.lit(None).cast("string")
+    whole = F.array(F.struct(nothing.alias("column_name"), nothing.alias("value")))
+    values = data.select("file_id", F.inline(F.concat(named, whole)))
     is_bigint, is_double = inferred_type_checks(F.col("value"))
-    seen = values.groupBy("file_id", "column_name").agg(
+    seen = values.groupBy("file_id", F.col("column_name").alias("_seen")).agg(
         F.count("*").alias("n_values"), F.bool_and(is_bigint).alias("all_bigint"), F.bool_and(is_double).alias("all_double")
     )
-    unreadable = F.array(F.lit(None).cast("string"))
-    columns = heads.select("file_id", F.posexplode(F.when(F.col("_usable"), F.col("_names")).otherwise(unreadable)).alias("place", "column_name"), "_usable")
-    # Unnamed fields give no column; a header of nothing else still counts as read.
-    columns = columns.where("column_name IS NOT NULL OR NOT _usable")
-    return columns.join(seen, ["file_id", "column_name"], "left").select(
-        "file_id", "column_name", "place", F.coalesce("n_values", F.lit(0)).cast("long").alias("n_values"), "all_bigint", "all_double"
+    places = F.filter(F.transform("_names", lambda name, i: F.struct(i.alias("place"), name.alias("column_name"))), lambda c: c["column_name"].isNotNull())
+    every = F.array(F.struct(F.lit(None).cast("int").alias("place"), nothing.alias("column_name")))
+    columns = heads.select("file_id", "_usable", F.inline(F.when(F.col("_usable"), F.concat(places, every)).otherwise(every))).alias("c")
+    same = (F.col("c.file_id") == seen["file_id"]) & F.col("column_name").eqNullSafe(F.col("_seen"))
+    return columns.join(seen, same, "left").select(
+        "c.file_id",
+        "column_name",
+        F.col("place").cast("int").alias("place"),
+        F.when(F.col("_usable"), F.coalesce("n_values", F.lit(0))).cast("long").alias("n_values"),
+        "all_bigint",
+        "all_double",
     )
 
 

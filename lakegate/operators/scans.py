@@ -118,6 +118,27 @@ def running_last(
     )
 
 
+def in_ranges(df: DataFrame, *order: str) -> DataFrame:
+    """``df`` dealt into consecutive ranges of ``order`` with about equal row counts, numbered in ``_range`` and stored."""
+    return stored(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+
+def total_at(changes: DataFrame, probes: DataFrame) -> DataFrame:
+    """(probe, total): the sum of ``amount`` over all ``changes`` at or before the ``at`` of each probe."""
+    both = in_ranges(
+        changes.select("at", F.lit(0).alias("kind"), "amount", F.lit(None).cast("string").alias("probe")).unionByName(
+            probes.select("at", F.lit(1).alias("kind"), F.lit(0).cast("long").alias("amount"), "probe")
+        ),
+        "at",
+        "kind",
+    )
+    within = Window.partitionBy("_range").orderBy("at", "kind")
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # One row per range.
+    before = both.groupBy("_range").agg(F.sum("amount").alias("sum")).select("_range", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("before"))
+    sums = both.withColumn("sum", F.sum("amount").over(within)).join(before, "_range")
+    return sums.where("probe IS NOT NULL").select("probe", (F.col("sum") + F.col("before")).alias("total"))
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, for tables that several joins read.
 

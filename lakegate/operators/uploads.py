@@ -19,7 +19,7 @@ from lakegate.functions.expressions import (
     inferred_type_checks,
     lower_trim,
 )
-from lakegate.operators.scans import stored
+from lakegate.operators.scans import in_ranges, running_last, stored
 from lakegate.sources import landed
 
 # The columns a city file must name in its header to be read by name.
@@ -232,10 +232,8 @@ def previous_versions(files: DataFrame) -> DataFrame:
 
     A chunked ordered scan: each upload contributes a probe placed just before
     its own value, so the last value seen by the probe is the previous upload.
-    Chunks are days, so an object with a long history is spread over tasks.
+    Chunks are ranges of about equal row counts, so an object with a long history is spread over tasks.
     """
-    from lakegate.operators.scans import running_last
-
     base = files.select(F.struct("bucket", "object_key").alias("_k"), "file_id", "uploaded_at")
 
     def rows(order: int, value: F.Column, probe: F.Column) -> DataFrame:
@@ -244,12 +242,10 @@ def previous_versions(files: DataFrame) -> DataFrame:
             F.struct("uploaded_at", "file_id", F.lit(order).alias("o")).alias("_pos"),
             value.cast("bigint").alias("_v"),
             probe.cast("bigint").alias("_probe"),
-            "uploaded_at",
         )
 
     both = rows(0, F.lit(None), F.col("file_id")).unionByName(rows(1, F.col("file_id"), F.lit(None)))
-    day = F.floor(F.unix_micros("uploaded_at") / F.lit(86_400_000_000))
-    scanned = running_last(both, "_k", "_pos", "_v", "_prev", day)
+    scanned = running_last(in_ranges(both, "_k", "_pos"), "_k", "_pos", "_v", "_prev", F.col("_range"))
     return scanned.where(F.col("_probe").isNotNull()).select(
         F.col("_probe").alias("file_id"), F.col("_prev").alias("previous_file_id")
     )
@@ -395,6 +391,24 @@ def _named_headers(records: DataFrame, uploads: DataFrame, required: Sequence[st
     return stored(heads)
 
 
+def header_names(header_fields: str = "header_fields") -> F.Column:
+    """Column names from a header: lower-cased, ``_c<place>`` for unnamed fields, a place added to repeats."""
+    names = F.transform(header_fields, lambda n, i: F.coalesce(F.lower(n), F.concat(F.lit("_c"), i.cast("string"))))
+    return F.transform(names, lambda n, i: F.when(F.array_position(names, n) == i + 1, n).otherwise(F.concat(n, F.lit("_"), (i + 1).cast("string"))))
+
+
+def spread_columns(values: DataFrame, keep: Sequence[str] = ("object_key", "line_no")) -> DataFrame:
+    """Rows of many files, given as arrays ``names`` and ``values``, in one table with a column for every name.
+
+    A file that lacks a name has NULL there. Only the names reach the driver.
+    """
+    names = values.select("object_key", "names").distinct().select(F.explode("names").alias("name")).distinct().orderBy("name").collect()
+    at = lambda name: F.array_position("names", name).cast("int")
+    return values.select(
+        *keep, *[F.when(at(r.name) > 0, F.try_element_at("values", F.greatest(at(r.name), F.lit(1)))).alias(r.name) for r in names if r.name not in keep]
+    )
+
+
 def folder_table(uploads: DataFrame, lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Every record of many uploads as one table, with the column types its values allow.
 

@@ -57,7 +57,7 @@ def crawl_catalog(catalog: DataFrame, files: DataFrame, lines: DataFrame, state_
     after = spark.read.parquet(write_snapshot(crawl.updated_catalog(catalog, columns), f"{state_root}/catalog"))
     tables = ["database_name", "table_name"]
     without = locations.join(columns, tables, "left_anti").select(*tables, "location")
-    unreadable = current.join(facts.where("column_name IS NULL"), "file_id", "left_semi").select(*tables, "file_id", "bucket", "object_key")
+    unreadable = current.join(facts.where("column_name IS NULL AND n_values IS NULL"), "file_id", "left_semi").select(*tables, "file_id", "bucket", "object_key")
     # The reports are kept beside the catalog, so that they can be queried after the run.
     kept = [spark.read.parquet(write_snapshot(df, f"{state_root}/{name}")) for df, name in ((without, "without_files"), (unreadable, "left_out"))]
     return Crawl(after, crawl.column_report(catalog, after), *kept)

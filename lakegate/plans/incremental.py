@@ -14,7 +14,7 @@ from lakegate.functions.expressions import DEFAULT_FILL_VALUE
 from lakegate.operators import events as ev
 from lakegate.operators import uploads
 from lakegate.operators.clean import fill_missing
-from lakegate.operators.scans import running_last
+from lakegate.operators.scans import in_ranges, running_last
 from lakegate.sources import landed
 from lakegate.sources.files import _fs, _rename, path_exists, snapshot_folder, snapshot_rows, write_snapshot
 
@@ -168,8 +168,8 @@ def latest_version_at(versions: DataFrame, probes: DataFrame, time_col: str) ->
 
     An as-of join by ordered scan: versions and probes are interleaved by time
     (a version at the same instant counts as before), and the last version
-    seen is carried forward. The scan is chunked by day, so no single task
-    holds the whole history.
+    seen is carried forward. The scan goes over ranges of about equal row counts,
+    so a busy day spreads over several tasks.
     """
     v = versions.select(
         F.col("uploaded_at").alias("_t"), F.lit(0).alias("_kind"), F.col("file_id").alias("_version"),
@@ -184,10 +184,8 @@ def latest_version_at(versions: DataFrame, probes: DataFrame, time_col: str) ->
         F.struct("_t", "_kind", F.coalesce("_version", F.lit(-1)).alias("_v")).alias("_pos"),
         "_version",
         "_probe",
-        "_t",
     )
-    day = F.floor(F.unix_micros("_t") / F.lit(86_400_000_000))
-    scanned = running_last(both, "_key", "_pos", "_version", "_asof", day)
+    scanned = running_last(in_ranges(both, "_pos"), "_key", "_pos", "_version", "_asof", F.col("_range"))
     found = scanned.where(F.col("_probe").isNotNull()).select(
         F.col("_probe").alias("event_id"), F.col("_asof").alias("file_id")
     )

@@ -20,10 +20,6 @@ from lakegate.sources.files import write_snapshot
 log = logging.getLogger(__name__)
 
 
-def _column(name: str | None, place: int) -> str:
-    return f"_c{place}" if name is None else name
-
-
 def publish_folder(
     spark: SparkSession, csv_path: str, processed_path: str, curated_path: str, fill_column: str = "state", fill_value: str = DEFAULT_FILL_VALUE
 ) -> DataFrame:
@@ -76,17 +72,7 @@ def publish_folder(
     )
     files = stored(files)
 
-    # Column names of all files; only these reach the driver.
-    columns = readable.select(F.posexplode("names").alias("place", "name")).select(
-        "name", F.when(F.col("name").isNull(), F.col("place")).alias("place")
-    ).distinct().orderBy("name", "place").collect()
-    at = lambda c: F.lit(c["place"] + 1) if c["name"] is None else F.array_position("names", c["name"]).cast("int")
-    here = lambda c: at(c) > 0 if c["name"] is not None else F.get("names", F.lit(c["place"])).isNull()
-    rows = data.select(
-        "object_key",
-        "line_no",
-        *[F.when(here(c), F.try_element_at("values", F.greatest(at(c), F.lit(1)))).alias(_column(c["name"], c["place"])) for c in columns if c["name"] not in ("object_key", "line_no")],
-    )
+    rows = uploads.spread_columns(data.withColumn("names", uploads.header_names("names")))
     replace_files(rows, readable.select(F.col("file_id").alias("object_key")), processed_path)
     passed = files.where("problem IS NULL").select("object_key")
     replace_files(file_rows(spark, processed_path).join(passed, "object_key", "left_semi"), passed, curated_path)
