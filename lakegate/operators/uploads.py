@@ -58,7 +58,7 @@ def _values_by_position(data: DataFrame) -> DataFrame:
 def file_layouts(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per upload: byte-order mark, CRLF endings, header text and width, record and line counts."""
     layout = landed.line_layout(lines)
-    records = landed.parse_records(lines)
+    records = stored(landed.parse_records(lines))
     heads = landed.headers(records).select("file_id", F.size("header_fields").alias("_hf"))
     counts = records.groupBy("file_id").agg(F.count(F.lit(1)).alias("_records"))
     return (
@@ -113,9 +113,8 @@ def malformed_records(files: DataFrame, lines: DataFrame) -> DataFrame:
     ).where(F.col("field_count") != F.col("expected_fields"))
 
 
-def _per_file_column_nulls(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(columns, per-position NULL counts, per-file record counts) of uploads given as lines."""
-    records = landed.parse_records(lines)
+def _per_file_column_nulls(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(columns, per-position NULL counts, per-file record counts) of uploads given as stored records."""
     heads = stored(landed.headers(records))
     data = landed.with_headers(records, heads)
     nulls = (
@@ -130,7 +129,7 @@ def _per_file_column_nulls(lines: DataFrame) -> tuple[DataFrame, DataFrame, Data
 def null_profile_by_file(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per CSV upload and header column (first use of a name): records and NULL fields."""
     chosen = landed.lines_of(lines, csv_uploads(files))
-    cols, nulls, counts = _per_file_column_nulls(chosen)
+    cols, nulls, counts = _per_file_column_nulls(stored(landed.parse_records(chosen)))
     return (
         cols.where("first")
         .join(nulls, ["file_id", "position"], "left")
@@ -154,7 +153,12 @@ def gate_by_file(uploads: DataFrame, lines: DataFrame, fill_column: str = "state
 
 def violations_by_file(uploads: DataFrame, lines: DataFrame, fill_column: str = "state") -> DataFrame:
     """Per upload with lines: records, values the fill replaces, and the columns still NULL with their counts."""
-    cols, nulls, counts = _per_file_column_nulls(landed.lines_of(lines, uploads))
+    return violations_in(uploads, stored(landed.parse_records(landed.lines_of(lines, uploads))), fill_column)
+
+
+def violations_in(uploads: DataFrame, records: DataFrame, fill_column: str = "state") -> DataFrame:
+    """:func:`violations_by_file` from the uploads' stored records."""
+    cols, nulls, counts = _per_file_column_nulls(records)
     per_col = (
         cols.where("first")
         .join(nulls, ["file_id", "position"], "left")
@@ -196,7 +200,7 @@ def quality_gate_by_file(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def upload_schemas(lines: DataFrame) -> DataFrame:
     """Inferred schema of each upload: file_id, position, column_name (lower-cased), data_type, first."""
-    records = landed.parse_records(lines)
+    records = stored(landed.parse_records(lines))
     heads = stored(landed.headers(records))
     data = landed.with_headers(records, heads)
     is_big, is_dbl = inferred_type_checks(F.col("value"))
@@ -371,7 +375,7 @@ def _records_by_name(uploads: DataFrame, lines: DataFrame, required: Sequence[st
 
 def records_by_name(uploads: DataFrame, lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Data records of uploads that can be read by name, and every upload's header with its _names and whether it is _usable."""
-    records = landed.parse_records(landed.lines_of(lines, uploads))
+    records = stored(landed.parse_records(landed.lines_of(lines, uploads)))
     heads = _named_headers(records, uploads, required)
     return records.join(heads.where("_usable"), "file_id").where(F.col("line_no") > F.col("header_line")), heads
 
@@ -417,7 +421,7 @@ def folder_table(uploads: DataFrame, lines: DataFrame, required: Sequence[str] =
     from its first record on, as a table over the files would read it. Only the
     column names and types reach the driver.
     """
-    records = landed.parse_records(landed.lines_of(lines, uploads))
+    records = stored(landed.parse_records(landed.lines_of(lines, uploads)))
     heads = _named_headers(records, uploads, required)
     places = heads.where("_usable").select(F.posexplode("_names").alias("place", "name")).where("name IS NOT NULL")
     found = places.groupBy("name").agg(F.mode("place", True).alias("place")).orderBy("place", "name").collect()

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakegate.operators import crawl, uploads
 from lakegate.operators import events as ev
 from lakegate.operators.clean import fill_missing
-from lakegate.operators.scans import total_at
+from lakegate.operators.scans import stored, total_at
 from lakegate.plans import crawling, incremental, workflow
 from lakegate.sources import landed
 from lakegate.sources.file_sets import CURRENT_SCHEMA, file_rows, replace_files
@@ -38,8 +38,8 @@ log = logging.getLogger(__name__)
 STAGES = ("crawl_raw_folder", "clean_job", "register_processed_table", "quality_job")
 #: A run: the arrival at its first receipt and the version of the data file current at its event time.
 RUN_SCHEMA = "event_id string, event_time timestamp, received_at timestamp, file_id bigint"
-#: What the check of a version found; columns are those of its own header.
-REPORT_SCHEMA = "file_id bigint, record_count bigint, violations array<struct<column_name: string, null_count: bigint>>"
+#: What the check of a version found, and the columns of its header.
+REPORT_SCHEMA = "file_id bigint, record_count bigint, violations array<struct<column_name: string, null_count: bigint>>, names array<string>"
 
 
 class _Batch:
@@ -73,14 +73,16 @@ class _Batch:
         """Rows of each run's version; every version not cleaned before gets its processed snapshot."""
         done = snapshot_rows(self.spark, f"{self.root}/cleaned/current", CURRENT_SCHEMA).select(F.col("object_key").cast("long").alias("file_id"))
         new = self.versions.join(done, "file_id", "left_anti")
-        records = landed.parse_records(landed.lines_of(self.lines, new))
-        data = landed.with_headers(records).select(
+        records = stored(landed.parse_records(landed.lines_of(self.lines, new)))
+        heads = stored(landed.headers(records))
+        data = landed.with_headers(records, heads).select(
             F.col("file_id").cast("string").alias("object_key"), "line_no", uploads.header_names().alias("names"), F.col("fields").alias("values")
         )
+        reports = uploads.violations_in(new, records).join(heads.select("file_id", uploads.header_names().alias("names")), "file_id")
+        write_batch_once(reports.select("file_id", "record_count", "violations", "names"), f"{self.root}/reports", self.batch_id)
         rows = uploads.spread_columns(data)
         filled = [c for c in self.cfg.fill_columns if c in rows.columns]
         replace_files(fill_missing(rows, filled, self.cfg.fill_value), new.select(F.col("file_id").cast("string").alias("object_key")), f"{self.root}/cleaned")
-        write_batch_once(uploads.violations_by_file(self.versions, self.lines).select("file_id", "record_count", "violations"), f"{self.root}/reports", self.batch_id)
         if self.last_read:
             write_snapshot(self.cleaned(self.last_read["file_id"]), self.cfg.processed_path)
         return self._of_versions(F.lit("succeeded"))
@@ -100,24 +102,30 @@ class _Batch:
 
     def cleaned(self, file_id: int) -> DataFrame:
         """The clean rows of one version, with the columns of its own header in order."""
-        header = landed.headers(landed.parse_records(landed.lines_of(self.lines, self.files.where(F.col("file_id") == file_id))))
-        names = header.select(uploads.header_names().alias("names")).first()
+        names = self.reports().where(F.col("file_id") == file_id).select("names").first()
         if names is None:
             return self.spark.createDataFrame([], workflow.PROCESSED_SCHEMA)
         rows = file_rows(self.spark, f"{self.root}/cleaned").where(F.col("object_key") == str(file_id))
         return rows.select(*[uploads.col(n) if n in rows.columns else F.lit(None).cast("string").alias(n) for n in names["names"]])
 
+    def reports(self) -> DataFrame:
+        return version_reports(self.spark, self.root)
+
     def _of_versions(self, status) -> DataFrame:
         """Ledger columns of a stage that needs a version to read."""
-        reports = read_batches(self.spark, f"{self.root}/reports", REPORT_SCHEMA).dropDuplicates(["file_id"])
         none_found = F.array().cast("array<struct<column_name: string, null_count: bigint>>")
-        found = self.runs.join(reports, "file_id", "left").withColumns(
+        found = self.runs.join(self.reports(), "file_id", "left").withColumns(
             {"record_count": F.coalesce("record_count", F.lit(0)), "violations": F.coalesce("violations", none_found)}
         )
         read = F.col("file_id").isNotNull()
         return found.select("event_id", "received_at", F.when(read, status).alias("status"), "file_id", F.when(read, F.col("record_count")).alias("row_count"))
 
 
+def version_reports(spark: SparkSession, state_root: str) -> DataFrame:
+    """One report (REPORT_SCHEMA) per version of the data file that a run has read."""
+    return read_batches(spark, f"{state_root}/reports", REPORT_SCHEMA).dropDuplicates(["file_id"])
+
+
 def _ledger_root(state_root: str, stage_no: int) -> str:
     return f"{state_root}/ledger/{stage_no}-{STAGES[stage_no - 1]}"
 
@@ -184,5 +192,4 @@ def run_ledger(spark: SparkSession, state_root: str) -> DataFrame:
 
 def run_reports(spark: SparkSession, state_root: str) -> DataFrame:
     """The quality report of every run: its version's records and the columns that hold NULLs."""
-    reports = read_batches(spark, f"{state_root}/reports", REPORT_SCHEMA).dropDuplicates(["file_id"])
-    return read_batches(spark, f"{state_root}/runs", RUN_SCHEMA).join(reports, "file_id", "left")
+    return read_batches(spark, f"{state_root}/runs", RUN_SCHEMA).join(version_reports(spark, state_root), "file_id", "left")
