@@ -77,7 +77,7 @@ def test_first_receipt_stream_equals_batch_after_restart(spark, workdir):
     out, ckpt = f"{workdir}/out", f"{workdir}/ckpt"
     _stream_in_two_runs(spark, workdir, EVENTS,
                         lambda s: sev.start_first_receipts(s, out, ckpt, {"availableNow": True}))
-    got = sorted((r.event_id, r.received_at) for r in spark.read.parquet(out).collect())
+    got = sorted((r.event_id, r.received_at) for r in sev.first_receipts_output(spark, out).collect())
     want = sorted((r.event_id, r.first_received_at) for r in ev.distinct_events(_events(spark)).collect())
     assert got == want
 
