@@ -123,6 +123,15 @@ def in_ranges(df: DataFrame, *order: str) -> DataFrame:
     return stored(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
 
+def previous_in_order(df: DataFrame, order: Sequence[str], value: str, out: str) -> DataFrame:
+    """``out`` = the ``value`` of the row just before each row of ``df`` by ``order``; NULL for the first."""
+    ranged = in_ranges(df, *order)
+    ends = ranged.groupBy("_range").agg(F.max_by(F.struct(value), F.struct(*order)).alias("_end"))
+    carry = ends.select("_range", F.lag("_end").over(Window.orderBy("_range")).alias("_carry"))  # One row per range.
+    before = F.lag(F.struct(value)).over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.withColumn("_before", before).join(carry, "_range").withColumn(out, F.coalesce("_before", "_carry")[value]).drop("_range", "_before", "_carry")
+
+
 def total_at(changes: DataFrame, probes: DataFrame) -> DataFrame:
     """(probe, total): the sum of ``amount`` over all ``changes`` at or before the ``at`` of each probe."""
     both = in_ranges(

@@ -327,7 +327,7 @@ def header_mismatches(uploads: DataFrame, lines: DataFrame, expected: Sequence[s
     )
 
 
-def _field_named(names: str, name: str) -> F.Column:
+def field_named(names: str, name: str) -> F.Column:
     """The record's value under header name ``name`` (first use), NULL when absent or short."""
     pos = F.array_position(names, name).cast("int")
     return F.when(pos > 0, F.try_element_at("fields", F.greatest(pos, F.lit(1))))
@@ -342,7 +342,7 @@ def dialect_rows(uploads: DataFrame, lines: DataFrame, columns: Sequence[str] =
     in the second result. Other names are ignored; a missing column is NULL.
     """
     data, skipped = _records_by_name(uploads, lines, required)
-    return data.select("file_id", "line_no", "object_key", *[_field_named("_names", c).alias(c) for c in columns]), skipped
+    return data.select("file_id", "line_no", "object_key", *[field_named("_names", c).alias(c) for c in columns]), skipped
 
 
 def judged_rows(uploads: DataFrame, lines: DataFrame, filled: str = "state", columns: Sequence[str] = CITY_COLUMNS,
@@ -363,7 +363,7 @@ def judged_rows(uploads: DataFrame, lines: DataFrame, filled: str = "state", col
         F.transform(missing, lambda f: f["name"]), F.coalesce(uneven, F.array().cast("array<string>"))
     )
     return data.select(
-        "file_id", "line_no", "object_key", *[_field_named("_names", c).alias(c) for c in columns], problems.alias("problems")
+        "file_id", "line_no", "object_key", *[field_named("_names", c).alias(c) for c in columns], problems.alias("problems")
     ), skipped
 
 
@@ -428,7 +428,7 @@ def folder_table(uploads: DataFrame, lines: DataFrame, required: Sequence[str] =
     names = [r["name"] for r in found] or list(CITY_COLUMNS)
     rows = records.join(heads, "file_id").where(~F.col("_usable") | (F.col("line_no") > F.col("header_line")))
     values = [
-        F.when(F.col("_usable"), _field_named("_names", name)).otherwise(F.try_element_at("fields", F.lit(i + 1))).alias(name)
+        F.when(F.col("_usable"), field_named("_names", name)).otherwise(F.try_element_at("fields", F.lit(i + 1))).alias(name)
         for i, name in enumerate(names)
     ]
     table = stored(rows.select(*values))
