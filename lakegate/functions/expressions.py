@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The value written where a value is missing, and the columns the clean job fills.
 DEFAULT_FILL_VALUE = "n/a"
@@ -63,3 +64,20 @@ def spark_identifier(c: Column) -> Column:
 def lower_trim(c: Column) -> Column:
     """Lower-cased with Unicode white space trimmed at both ends."""
     return F.regexp_replace(F.lower(c), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
+
+
+def _cells(value: Column, data_type: T.DataType) -> list[Column]:
+    """What tells a value from others, for hashes, which skip NULLs and take no maps."""
+    inner: list[Column] = []
+    if isinstance(data_type, T.StructType):
+        inner = [cell for f in data_type.fields for cell in _cells(value[f.name], f.dataType)]
+    elif isinstance(data_type, (T.ArrayType, T.MapType)):
+        inner = [F.to_json(value, {"ignoreNullFields": "false"})]
+    return [*(inner or [value]), value.isNull()]
+
+
+def content_sum(schema: T.StructType) -> Column:
+    """Aggregate: the row count and a checksum over all rows, repeats included, whatever their order."""
+    row = F.xxhash64(*[cell for f in schema.fields for cell in _cells(col(f.name), f.dataType)])
+    total = F.coalesce(F.sum(row.cast("decimal(28,0)")), F.lit(0))
+    return F.concat_ws(":", F.count(F.lit(1)), total.cast("string"))

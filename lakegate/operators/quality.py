@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakegate.functions.expressions import col, is_blank
+from lakegate.functions.expressions import col, content_sum, is_blank
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +74,8 @@ class QualityReport:
     dataset: str
     row_count: int
     null_counts: dict[str, int] = field(default_factory=dict)
+    #: The checked columns' row count and checksum, see ``content_sum``.
+    content: str | None = None
 
     @property
     def violations(self) -> list[tuple[str, int]]:
@@ -114,13 +116,14 @@ class QualityReport:
 
 
 def check_not_null(df: DataFrame, dataset: str, columns: Sequence[str] | None = None) -> QualityReport:
-    """Row count and every NULL count in one pass; the one-row result is collected."""
+    """Row count, every NULL count and the content's checksum in one pass; the one-row result is collected."""
     cols = _columns(df, columns)
-    aggs = [F.count(F.lit(1)).alias("__rows")] + [
+    checked = T.StructType([df.schema[c] for c in cols])
+    aggs = [F.count(F.lit(1)).alias("__rows"), content_sum(checked).alias("__content")] + [
         F.count_if(col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(cols)
     ]
     row: Row = df.agg(*aggs).first()
-    report = QualityReport(dataset, int(row["__rows"]), {c: int(row[f"__n{i}"]) for i, c in enumerate(cols)})
+    report = QualityReport(dataset, int(row["__rows"]), {c: int(row[f"__n{i}"]) for i, c in enumerate(cols)}, row["__content"])
     report.log()
     return report
 

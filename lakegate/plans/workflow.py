@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from lakegate.functions.expressions import DEFAULT_FILL_COLUMNS, DEFAULT_FILL_VALUE
 from lakegate.operators import uploads
+from lakegate.operators.changes import changed_copies, count_copies
 from lakegate.operators.clean import fill_missing
 from lakegate.operators.quality import (
     DataQualityError,
@@ -34,7 +35,16 @@ from lakegate.operators.quality import (
 )
 from lakegate.operators.scans import stored
 from lakegate.sources import catalog, landed
-from lakegate.sources.files import CsvDialect, read_csv, read_parquet, snapshot_folder, snapshot_rows, write_snapshot
+from lakegate.sources.files import (
+    ContentChangedError,
+    CsvDialect,
+    read_csv,
+    read_parquet,
+    recorded_content,
+    snapshot_folder,
+    snapshot_rows,
+    write_snapshot,
+)
 
 log = logging.getLogger(__name__)
 
@@ -140,7 +150,7 @@ def clean(rows: DataFrame, cfg: WorkflowConfig) -> DataFrame:
 def clean_job(files: DataFrame, lines: DataFrame, cfg: WorkflowConfig) -> DataFrame:
     """Read the fixed object, fill missing State and overwrite the processed snapshot.
 
-    The row count is observed during the write, so the data is read once.
+    The rows are counted during the write, so the data is read once.
     Returns the written snapshot. Without a version of the object the job fails
     before it writes anything.
     """
@@ -148,13 +158,9 @@ def clean_job(files: DataFrame, lines: DataFrame, cfg: WorkflowConfig) -> DataFr
     if landed.select_uploads(files, bucket=cfg.bucket, key=cfg.data_key).isEmpty():
         raise MissingSourceError(f"there is no {cfg.data_key} in {cfg.bucket}")
     rows = clean(csv_scan(files, lines, cfg.bucket, cfg.data_key), cfg)
-    from pyspark.sql import Observation
-
-    seen = Observation("clean_job")
-    observed = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
     log_preview(rows)
-    folder = write_snapshot(observed, cfg.processed_path)
-    log.info("clean job wrote %s rows", seen.get.get("rows"))
+    folder = write_snapshot(rows, cfg.processed_path)
+    log.info("clean job wrote %s rows", recorded_content(spark, folder).partition(":")[0])
     catalog.move_table(spark, cfg.database, cfg.processed_table, folder)
     return spark.read.parquet(folder)
 
@@ -176,7 +182,7 @@ def clean_file(
 def publish_file(spark: SparkSession, processed_path: str, curated_path: str) -> QualityReport:
     """The quality job on a Parquet file or folder: publish it unchanged if no column holds a NULL."""
     folder = snapshot_folder(spark, processed_path) or processed_path
-    return quality_job(read_parquet(spark, folder), processed_path, curated_path)
+    return quality_job(read_parquet(spark, folder), processed_path, curated_path, content=recorded_content(spark, folder))
 
 
 def register_processed(spark: SparkSession, cfg: WorkflowConfig) -> str:
@@ -188,18 +194,24 @@ def register_processed(spark: SparkSession, cfg: WorkflowConfig) -> str:
     return catalog.save_query(spark, cfg.database, cfg.saved_query, f"SELECT * FROM {table}")
 
 
-def quality_job(df: DataFrame, dataset: str, curated_path: str, allow_empty: bool = False) -> QualityReport:
+def quality_job(
+    df: DataFrame, dataset: str, curated_path: str, allow_empty: bool = False, content: str | None = None
+) -> QualityReport:
     """Check every column for NULLs in one pass and publish ``df`` unchanged only on a pass.
 
     Raises DataQualityError (naming each column and count) on a failure and
-    EmptyInputError for an empty input; in both cases the curated snapshot
+    EmptyInputError for an empty input. ``content`` is the checksum that the
+    writer of ``df`` recorded: ContentChangedError says that a row was lost or
+    changed since, or while publishing. In all these cases the curated snapshot
     stays as it was.
     """
     report = check_not_null(df, dataset)
+    if content not in (None, report.content):
+        raise ContentChangedError(f"{dataset}: {content} was written, {report.content} is there")
     report.raise_if_failed()
     if report.row_count == 0 and not allow_empty:
         raise EmptyInputError(f"{dataset} is empty; nothing is published")
-    write_snapshot(df, curated_path)
+    write_snapshot(df, curated_path, report.content)
     return report
 
 
@@ -220,6 +232,12 @@ def crawl_raw_folder(files: DataFrame, lines: DataFrame, cfg: WorkflowConfig) ->
     return catalog.save_query(spark, cfg.database, cfg.raw_query, f"SELECT * FROM {table}"), changes
 
 
+def zone_differences(spark: SparkSession, source_path: str, published_path: str) -> DataFrame:
+    """Rows that two snapshots do not hold equally often, with their copies in each; none after a sound publish."""
+    source, published = snapshot_rows(spark, source_path), snapshot_rows(spark, published_path)
+    return changed_copies(count_copies(source), count_copies(published), source.columns)
+
+
 def full_refresh(files: DataFrame, lines: DataFrame, cfg: WorkflowConfig) -> PipelineResult:
     """Run the whole workflow once; stop at the first failed stage."""
     spark = files.sparkSession
@@ -235,9 +253,10 @@ def full_refresh(files: DataFrame, lines: DataFrame, cfg: WorkflowConfig) -> Pip
         register_processed(spark, cfg)
         result.stages.append(stage)
         stage = "quality_job"
-        result.report = quality_job(snapshot, "processed_cities", cfg.curated_path)
+        content = recorded_content(spark, snapshot_folder(spark, cfg.processed_path))
+        result.report = quality_job(snapshot, "processed_cities", cfg.curated_path, content=content)
         result.stages.append(stage)
-    except (DataQualityError, EmptyInputError, MissingSourceError) as exc:
+    except (ContentChangedError, DataQualityError, EmptyInputError, MissingSourceError) as exc:
         result.failed_stage, result.error = stage, exc
         if isinstance(exc, DataQualityError):
             result.report = exc.report

@@ -10,12 +10,18 @@ import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 
+from lakegate.functions.expressions import content_sum
+
 log = logging.getLogger(__name__)
 
 
+class ContentChangedError(Exception):
+    """Rows were lost or changed between two zones."""
+
+
 @dataclass(frozen=True)
 class CsvDialect:
     """How a CSV folder is written: delimiter, quote character and whether a header is present."""
@@ -107,7 +113,26 @@ def snapshot_folder(spark: SparkSession, path: str) -> str | None:
     return version and f"{path}/{version}"
 
 
-def write_snapshot(df: DataFrame, path: str) -> str:
+def recorded_content(spark: SparkSession, folder: str) -> str | None:
+    """The :func:`content_sum` of the rows that a snapshot's writer put in ``folder``."""
+    fs, note = _fs(spark, f"{folder}/_content")
+    if not fs.exists(note):
+        return None
+    stream = fs.open(note)
+    try:
+        return stream.readLine()
+    finally:
+        stream.close()
+
+
+def _record_content(spark: SparkSession, folder: str, content: str) -> None:
+    fs, note = _fs(spark, f"{folder}/_content")
+    stream = fs.create(note)
+    stream.writeBytes(content)
+    stream.close()
+
+
+def write_snapshot(df: DataFrame, path: str, content: str | None = None) -> str:
     """Replace the snapshot at ``path`` with the rows of ``df``, unpartitioned.
 
     Every snapshot has a folder of its own below ``path``. It becomes the current
@@ -115,6 +140,8 @@ def write_snapshot(df: DataFrame, path: str) -> str:
     creates in one step, so readers find the earlier or the new snapshot whole
     wherever a writer stops. Earlier snapshots are left to the store's retention
     rules. Rerunning with the same rows gives the same snapshot (no append).
+    The rows' :func:`content_sum` is taken during the write and recorded in the
+    folder; if ``content`` is given and differs from it, the write fails.
     Returns the new folder; :func:`snapshot_folder` finds it again.
     """
     spark = df.sparkSession
@@ -122,8 +149,13 @@ def write_snapshot(df: DataFrame, path: str) -> str:
     earlier = _committed_version(spark, path)
     version = f"{int(earlier.partition('-')[0]) + 1 if earlier else 1:08d}-{uuid.uuid4().hex[:12]}"
     folder = f"{path}/{version}"
+    written = Observation()
     try:
-        df.write.mode("errorifexists").parquet(folder)
+        df.observe(written, content_sum(df.schema).alias("content")).write.mode("errorifexists").parquet(folder)
+        found = written.get["content"]
+        if content not in (None, found):
+            raise ContentChangedError(f"{path}: expected the rows {content}, wrote {found}")
+        _record_content(spark, folder, found)
     except Exception:
         _delete_own(spark, folder)
         raise

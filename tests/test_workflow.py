@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from lakegate.functions import expressions
 from lakegate.operators import quality, uploads
 from lakegate.plans import incremental, workflow
 from lakegate.sources import files as fsrc
@@ -309,3 +310,25 @@ def test_a_missing_data_file_fails_the_clean_job_and_changes_nothing(spark, land
     assert gone.failed_stage == "clean_job" and gone.stages == ["crawl_raw_folder"]
     assert before == (fsrc.snapshot_folder(spark, cfg.processed_path), fsrc.snapshot_folder(spark, cfg.curated_path))
     assert spark.table("city_data_db.city_data_processed").count() == 4
+
+
+def test_a_lost_or_changed_row_stops_the_publish_and_is_reported(spark, workdir):
+    processed, curated = f"{workdir}/processed", f"{workdir}/curated"
+    schema = "v string, w string, m map<string, int>, s struct<a: string, b: string>, l array<string>"
+    rows = [("a", "b", {"k": 1}, ("x", None), ["y", None]), ("b", "a", {}, (None, "x"), []), ("b", "a", {}, (None, "x"), [])]
+    table = lambda data: spark.createDataFrame(data, schema)
+    content = lambda data: table(data).agg(expressions.content_sum(table([]).schema)).first()[0]
+    assert content(rows) == content(rows[::-1]) and content([]) == "0:0"
+    variants = [rows[:2], [rows[0], rows[0], rows[1]], [("b", "b", *rows[0][2:]), *rows[1:]], [(*rows[0][:3], (None, "x"), rows[0][4]), *rows[1:]]]
+    assert len({content(v) for v in (rows, *variants)}) == 5
+
+    flat = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "a")], "v string, w string")
+    folder = fsrc.write_snapshot(flat, processed)
+    assert workflow.publish_file(spark, processed, curated).content == fsrc.recorded_content(spark, folder)
+    with pytest.raises(fsrc.ContentChangedError):  # A row went missing after the clean job wrote it.
+        workflow.quality_job(flat.distinct(), "x", curated, content=fsrc.recorded_content(spark, folder))
+    with pytest.raises(fsrc.ContentChangedError):
+        fsrc.write_snapshot(flat.distinct(), curated, fsrc.recorded_content(spark, folder))
+    assert workflow.zone_differences(spark, processed, curated).isEmpty()
+    fsrc.write_snapshot(flat.distinct(), curated)
+    assert [tuple(r) for r in workflow.zone_differences(spark, processed, curated).collect()] == [("b", "a", 2, 1)]
