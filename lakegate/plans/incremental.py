@@ -103,9 +103,12 @@ def extend_history(files: DataFrame, lines: DataFrame, state_root: str, until=No
     Late uploads take their place by upload time, so the history is the same
     however the uploads are split over runs. Without new uploads it stays as it is.
     """
-    spark, path = files.sparkSession, f"{state_root}/history"
-    added = bookmark_clean(files, lines, state_root, until=until, read=last_records)
-    if added or not snapshot_folder(spark, path):
+    spark = files.sparkSession
+    bookmark_clean(files, lines, state_root, until=until, read=last_records)
+    # Named for the last run, so a history that a stopped job left unwritten is missed.
+    last_run = (_committed_runs(spark, state_root) or ["none"])[-1].rsplit("/", 1)[-1]
+    path = f"{state_root}/history/{last_run}"
+    if not snapshot_folder(spark, path):
         write_snapshot(history_periods(run_rows(spark, state_root, RECORD_SCHEMA)), path)
     return snapshot_rows(spark, path)
 

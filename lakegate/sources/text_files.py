@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakegate.operators.scans import stored
+from lakegate.sources.files import _fs
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -44,8 +45,21 @@ def write_objects(uploads: DataFrame, lines: DataFrame, path: str) -> None:
     """Write each upload as a text file below ``path``, every line followed by a line feed.
 
     A file is a folder named for the object's key; a large one has several parts,
-    whose order by name is that of the lines. An upload without lines gives no file.
+    whose order by name is that of the lines. An upload without lines gives no file here; see :func:`write_empty_objects`.
     """
     text = lines.select("file_id", "line_no", "text").join(uploads.select("file_id", "object_key"), "file_id")
     ordered = text.repartitionByRange("object_key", "line_no").sortWithinPartitions("object_key", "line_no")
     ordered.select("object_key", "text").write.partitionBy("object_key").option("lineSep", "\n").text(path)
+
+
+def write_empty_objects(uploads: DataFrame, path: str) -> None:
+    """Create an empty file, or a folder for a key that ends with a slash, below ``path`` for each upload.
+
+    Meant for a store's markers, which are few: they are made one by one.
+    """
+    for row in uploads.select("object_key").toLocalIterator():
+        fs, place = _fs(uploads.sparkSession, f"{path}/{row.object_key}")
+        if row.object_key.endswith("/"):
+            fs.mkdirs(place)
+        else:
+            fs.create(place).close()
