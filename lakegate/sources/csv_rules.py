@@ -35,8 +35,11 @@ _QUOTED_TOKEN = '(?s)^"((?:[^"]++|"")*+)"?(.*+)$'
 
 def clean_line(text: Column, line_no: Column) -> Column:
     """A physical line without the file's leading byte-order mark and without its final CR."""
-    no_bom = F.when(line_no == 1, F.regexp_replace(text, f"^{BYTE_ORDER_MARK}", "")).otherwise(text)
-    return F.regexp_replace(no_bom, "\r\\z", "")
+    marked = (line_no == 1) & text.startswith(BYTE_ORDER_MARK)
+    start = F.when(marked, 2).otherwise(1)
+    returned = text.endswith("\r")
+    kept = F.length(text) - F.when(marked, 1).otherwise(0) - F.when(returned, 1).otherwise(0)
+    return F.when(marked | returned, F.substring(text, start, kept)).otherwise(text)
 
 
 def line_function(text: Column) -> tuple[Column, Column]:
@@ -60,7 +63,8 @@ def split_fields(record: Column) -> Column:
             F.replace(F.regexp_extract(tok, _QUOTED_TOKEN, 1), F.lit('""'), F.lit('"')),
             F.regexp_extract(tok, _QUOTED_TOKEN, 2),
         )
-        v = F.when(tok.startswith('"'), quoted).otherwise(tok)
-        return F.when(v == "", F.lit(None).cast("string")).otherwise(v)
+        return F.nullif(F.when(tok.startswith('"'), quoted).otherwise(tok), F.lit(""))
 
-    return F.transform(tokens, value)
+    # Most records hold no quote, and a plain split is several times faster.
+    plain = F.transform(F.split(record, ","), lambda v: F.nullif(v, F.lit("")))
+    return F.when(record.contains('"'), F.transform(tokens, value)).otherwise(plain)

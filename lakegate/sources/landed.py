@@ -89,23 +89,29 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 
 def _record_spans(clean: DataFrame, chunk_lines: int) -> DataFrame:
-    """(file_id, line_no, _rec_start) for every line of a record that spans lines."""
+    """(file_id, line_no, _rec_start) for every line of a record that spans lines.
+
+    The scans below read their input several times, so the lines' effects and
+    then the few changes of state are stored: the text is gone through once.
+    """
     flip, const = line_function(F.col("text"))
-    quoted = (
-        clean.where(F.col("text").contains('"'))
-        .select("file_id", "line_no", flip.alias("_flip"), const.alias("_const"))
-        .where((F.col("_flip") == 1) | F.col("_const").isNotNull())
+    quoted = stored(
+        clean.where(F.col("text").contains('"')).select("file_id", "line_no", flip.alias("_flip"), const.alias("_const"))
     )
     states = automaton_states(quoted, "file_id", "line_no", chunk_lines)
     # Lines where the state changes: an opener starts a multi-line record, a closer ends it.
-    transitions = states.where(F.col("_state_before") != F.col("_state_after")).select(
-        "file_id",
-        "line_no",
-        F.when(F.col("_state_after") == 1, F.col("line_no")).alias("_opener"),
+    transitions = stored(
+        states.where(F.col("_state_before") != F.col("_state_after")).select(
+            "file_id",
+            "line_no",
+            F.when(F.col("_state_after") == 1, F.col("line_no")).alias("_opener"),
+        )
     )
-    paired = running_last(
-        transitions, "file_id", "line_no", "_opener", "_open",
-        F.floor(F.col("line_no") / F.lit(chunk_lines)),
+    paired = stored(
+        running_last(
+            transitions, "file_id", "line_no", "_opener", "_open",
+            F.floor(F.col("line_no") / F.lit(chunk_lines)),
+        )
     )
     closed = paired.where(F.col("_opener").isNull()).select(
         "file_id", F.col("_open").alias("_start"), F.col("line_no").alias("_end")

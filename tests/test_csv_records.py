@@ -71,3 +71,21 @@ def test_plan_shuffles_only_quoted_lines_narrowly(spark, sf0001):
     plan = landed.parse_records(lines)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert F is not None
+
+
+def test_lines_of_chosen_uploads_are_read_a_few_times_only(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    text = ['id,city', '1,"A', 'B"', '2,"C, D"', "3,E"]
+    schema = "file_id bigint, line_no int, text string"
+    lines = spark.createDataFrame([(f, n, t) for f in range(20) for n, t in enumerate(text, 1)], schema).mapInArrow(counted, schema)
+    uploads = spark.range(20).withColumnRenamed("id", "file_id").cache()
+    records = landed.parse_records(landed.lines_of(lines, uploads)).collect()
+    uploads.unpersist()
+    assert len(records) == 20 * 4
+    assert read.value <= 5 * 20 * len(text)
