@@ -401,12 +401,12 @@ def header_names(header_fields: str = "header_fields") -> F.Column:
     return F.transform(names, lambda n, i: F.when(F.array_position(names, n) == i + 1, n).otherwise(F.concat(n, F.lit("_"), (i + 1).cast("string"))))
 
 
-def spread_columns(values: DataFrame, keep: Sequence[str] = ("object_key", "line_no")) -> DataFrame:
+def spread_columns(values: DataFrame, headers: DataFrame, keep: Sequence[str] = ("object_key", "line_no")) -> DataFrame:
     """Rows of many files, given as arrays ``names`` and ``values``, in one table with a column for every name.
 
-    A file that lacks a name has NULL there. Only the names reach the driver.
+    ``headers`` has the ``names`` of each file once. A file that lacks a name has NULL there. Only the names reach the driver.
     """
-    names = values.select("object_key", "names").distinct().select(F.explode("names").alias("name")).distinct().orderBy("name").collect()
+    names = headers.select(F.explode("names").alias("name")).distinct().orderBy("name").collect()
     at = lambda name: F.array_position("names", name).cast("int")
     return values.select(
         *keep, *[F.when(at(r.name) > 0, F.try_element_at("values", F.greatest(at(r.name), F.lit(1)))).alias(r.name) for r in names if r.name not in keep]

@@ -42,24 +42,27 @@ def publish_folder(
             ),
         )
     )
-    readable = heads.where("problem IS NULL").select("file_id", "header_line", "names")
+    readable = stored(heads.where("problem IS NULL").select("file_id", "header_line", "names", uploads.header_names("names").alias("columns")))
     value = lambda name, i: F.when(name.eqNullSafe(fill_column), fill_missing_value(F.try_element_at("fields", i + 1), fill_value)).otherwise(
         F.try_element_at("fields", i + 1)
     )
     data = stored(
         records.join(readable, "file_id")
         .where(F.col("line_no") > F.col("header_line"))
-        .select(F.col("file_id").alias("object_key"), "line_no", "names", F.transform("names", value).alias("values"))
+        .select(F.col("file_id").alias("object_key"), "line_no", F.col("columns").alias("names"), F.transform("names", value).alias("values"))
     )
 
     # One pass counts each file's records (place -1) and the NULLs of its columns.
     null_places = F.filter(F.transform("values", lambda v, i: F.when(v.isNull(), i)), lambda i: i.isNotNull())
-    counts = data.select("object_key", "names", F.explode(F.concat(F.array(F.lit(-1)), null_places)).alias("place"))
-    counts = counts.groupBy("object_key", "place").agg(F.count("*").alias("n"), F.first(F.get("names", F.greatest("place", F.lit(0)))).alias("name"))
-    violation = F.when(F.col("place") >= 0, F.struct("place", F.col("name").alias("column_name"), F.col("n").alias("null_count")))
-    checked = counts.groupBy(F.col("object_key").alias("file_id")).agg(
+    counts = data.select(F.col("object_key").alias("file_id"), F.explode(F.concat(F.array(F.lit(-1)), null_places)).alias("place"))
+    counts = counts.groupBy("file_id", "place").agg(F.count("*").alias("n")).join(readable, "file_id")
+    violation = F.when(
+        F.col("place") >= 0, F.struct("place", F.get("names", F.greatest("place", F.lit(0))).alias("column_name"), F.col("n").alias("null_count"))
+    )
+    checked = counts.groupBy("file_id").agg(
         F.max(F.when(F.col("place") < 0, F.col("n"))).alias("row_count"), F.array_sort(F.collect_list(violation)).alias("violations")
     )
+    checked = stored(checked)
     files = heads.select("file_id", "problem").join(checked, "file_id", "left").select(
         F.col("file_id").alias("object_key"),
         F.coalesce(
@@ -72,7 +75,8 @@ def publish_folder(
     )
     files = stored(files)
 
-    rows = uploads.spread_columns(data.withColumn("names", uploads.header_names("names")))
+    filled = checked.select("file_id").join(readable, "file_id").select(F.col("columns").alias("names"))
+    rows = uploads.spread_columns(data, filled)
     replace_files(rows, readable.select(F.col("file_id").alias("object_key")), processed_path)
     passed = files.where("problem IS NULL").select("object_key")
     replace_files(file_rows(spark, processed_path).join(passed, "object_key", "left_semi"), passed, curated_path)

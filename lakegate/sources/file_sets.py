@@ -1,7 +1,9 @@
 """Sets of snapshots, one per file, that one distributed job replaces together.
 
-Each run writes the rows of its files into a folder of its own, one folder per
-file in it. A small table names the run that each file's current rows are from; it is itself
+Each run writes the rows of its files into a folder of its own, in order of file
+and line. Small files share a Parquet file there, so the number of Parquet files follows
+the amount of data, not the number of files; their order lets a reader of one file skip the others.
+A small table names the run that each file's current rows are from; it is itself
 a snapshot, so all files of a run appear at once and files that it leaves out
 keep their earlier rows.
 """
@@ -12,7 +14,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakegate.operators.scans import stored
 from lakegate.sources.files import path_exists, snapshot_rows, write_snapshot
@@ -29,7 +30,7 @@ def replace_files(rows: DataFrame, keys: DataFrame, path: str) -> None:
     keys = stored(keys.select("object_key").distinct())
     # Ranges of rows, so that a large file spreads over tasks and small ones share them.
     dealt = rows.repartitionByRange("object_key", "line_no").sortWithinPartitions("object_key", "line_no")
-    dealt.write.partitionBy("object_key").parquet(f"{path}/rows/run={run}")
+    dealt.write.parquet(f"{path}/rows/run={run}")
     kept = snapshot_rows(spark, f"{path}/current", CURRENT_SCHEMA).join(keys, "object_key", "left_anti")
     write_snapshot(kept.unionByName(keys.withColumn("run", F.lit(run))), f"{path}/current")
 
@@ -39,9 +40,5 @@ def file_rows(spark: SparkSession, path: str) -> DataFrame:
     current = snapshot_rows(spark, f"{path}/current", CURRENT_SCHEMA)
     if not path_exists(spark, f"{path}/rows"):
         return current.drop("run")
-    found = spark.read.option("mergeSchema", "true").parquet(f"{path}/rows").schema
-    text = lambda f: T.StructField(f.name, T.StringType()) if f.name in current.columns else f
-    rows = spark.read.schema(T.StructType([text(f) for f in found.fields])).parquet(f"{path}/rows")
-    if "object_key" not in rows.columns:  # No run had a row.
-        return current.drop("run").limit(0)
+    rows = spark.read.option("mergeSchema", "true").parquet(f"{path}/rows")
     return rows.join(current, ["run", "object_key"], "left_semi").drop("run")

@@ -19,11 +19,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A file's id is its path below ``path``. A folder named ``object_key=...``, as
     :func:`write_objects` makes them, is one file in parts, and its id is that key.
     """
-    raw = spark.read.options(lineSep="\n", recursiveFileLookup="true").text(path).select(
-        F.col("_metadata.file_path").alias("part"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("text"),
+    # Stored, as opening many small files takes longer than reading them.
+    raw = stored(
+        spark.read.options(lineSep="\n", recursiveFileLookup="true").text(path).select(
+            F.col("_metadata.file_path").alias("part"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("text"),
+        )
     )
     fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     root = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(fs_path).toUri().getPath().rstrip("/")

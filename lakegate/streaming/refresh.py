@@ -78,9 +78,10 @@ class _Batch:
         data = landed.with_headers(records, heads).select(
             F.col("file_id").cast("string").alias("object_key"), "line_no", uploads.header_names().alias("names"), F.col("fields").alias("values")
         )
-        reports = uploads.violations_in(new, records).join(heads.select("file_id", uploads.header_names().alias("names")), "file_id")
+        names = heads.select("file_id", uploads.header_names().alias("names"))
+        reports = uploads.violations_in(new, records).join(names, "file_id")
         write_batch_once(reports.select("file_id", "record_count", "violations", "names"), f"{self.root}/reports", self.batch_id)
-        rows = uploads.spread_columns(data)
+        rows = uploads.spread_columns(data, names)
         filled = [c for c in self.cfg.fill_columns if c in rows.columns]
         replace_files(fill_missing(rows, filled, self.cfg.fill_value), new.select(F.col("file_id").cast("string").alias("object_key")), f"{self.root}/cleaned")
         if self.last_read:

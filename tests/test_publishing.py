@@ -9,7 +9,7 @@ from lakegate.operators.uploads import CITY_COLUMNS
 from lakegate.plans import publishing
 from lakegate.plans.tables import LandingTables
 from lakegate.sources import text_files
-from lakegate.sources.file_sets import file_rows
+from lakegate.sources.file_sets import file_rows, replace_files
 from tests.brute import parse_table
 
 
@@ -87,3 +87,10 @@ def test_lines_are_numbered_across_blocks_and_parts(spark, workdir):
         assert {tuple(r) for r in again.collect()} == {(f"k=%/ +{name}", *rest) for name, *rest in expected}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_small_files_share_parquet_files(spark, workdir):
+    rows = spark.range(300).selectExpr("concat('k=/', id % 100, '.csv') AS object_key", "CAST(id AS int) AS line_no", "string(id) AS v")
+    replace_files(rows, rows.select("object_key"), f"{workdir}/set")
+    assert {tuple(r) for r in file_rows(spark, f"{workdir}/set").select(*rows.columns).collect()} == {tuple(r) for r in rows.collect()}
+    assert len([f for _, _, names in os.walk(f"{workdir}/set/rows") for f in names if f.endswith(".parquet")]) < 50
