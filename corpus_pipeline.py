@@ -14,17 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.llm import decontamination, jaccard_join, piece_transducer, quality_rules, secret_scan
-from lakegate.session import read_table, run_folder
+from lakegate.session import bound_text_batches, read_table, run_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep; the model learns from the labelled documents."""
+    bound_text_batches(spark)
     model = quality_rules.train_rules(docs, read_table(spark, tables_dir, "labels"))
     return quality_rules.kept_documents(docs, model)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near duplicates."""
+    bound_text_batches(spark)
     groups = jaccard_join.near_duplicates(docs)
     others = groups.where("doc_id <> component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
