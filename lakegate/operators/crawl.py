@@ -21,28 +21,37 @@ FACTS_SCHEMA = "file_id bigint, column_name string, place int, n_values bigint,
 
 def column_facts(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Facts (FACTS_SCHEMA) about the records and every named column of the given uploads; names are lower-cased and trimmed."""
-    data, heads = up.records_by_name(uploads, lines)
-    named = F.transform("_names", lambda name, i: F.struct(name.alias("column_name"), F.try_element_at("fields", i + 1).alias("value")))
-    named = F.filter(named, lambda f: f["column_name"].isNotNull() & f["value"].isNotNull())
-    nothing = F.lit(None).cast("string")
-    whole = F.array(F.struct(nothing.alias("column_name"), nothing.alias("value")))
-    values = data.select("file_id", F.inline(F.concat(named, whole)))
+    records, heads = up.records_and_headers(uploads, lines)
+    # Headers are counted with the records and taken off after, so that no text is joined or shuffled.
     is_bigint, is_double = inferred_type_checks(F.col("value"))
-    seen = values.groupBy("file_id", F.col("column_name").alias("_seen")).agg(
-        F.count("*").alias("n_values"), F.bool_and(is_bigint).alias("all_bigint"), F.bool_and(is_double).alias("all_double")
+    seen = (
+        records.select("file_id", F.posexplode("fields").alias("place", "value"))
+        .where("value IS NOT NULL")
+        .groupBy("file_id", "place")
+        .agg(F.count("*").alias("n"), F.count_if(is_bigint).alias("n_bigint"), F.count_if(is_double).alias("n_double"))
     )
-    places = F.filter(F.transform("_names", lambda name, i: F.struct(i.alias("place"), name.alias("column_name"))), lambda c: c["column_name"].isNotNull())
-    every = F.array(F.struct(F.lit(None).cast("int").alias("place"), nothing.alias("column_name")))
-    columns = heads.select("file_id", "_usable", F.inline(F.when(F.col("_usable"), F.concat(places, every)).otherwise(every))).alias("c")
-    same = (F.col("c.file_id") == seen["file_id"]) & F.col("column_name").eqNullSafe(F.col("_seen"))
-    return columns.join(seen, same, "left").select(
-        "c.file_id",
+    columns = heads.where("_usable").select("file_id", F.posexplode("_names").alias("place", "column_name"), "header_fields").where("column_name IS NOT NULL")
+    own_bigint, own_double = (F.coalesce(c, F.lit(False)).cast("int") for c in inferred_type_checks(F.get("header_fields", F.col("place"))))
+    n_values = F.col("n") - 1
+    named = columns.join(seen, ["file_id", "place"]).select(
+        "file_id",
         "column_name",
-        F.col("place").cast("int").alias("place"),
-        F.when(F.col("_usable"), F.coalesce("n_values", F.lit(0))).cast("long").alias("n_values"),
-        "all_bigint",
-        "all_double",
+        "place",
+        n_values.alias("n_values"),
+        F.when(n_values > 0, F.col("n_bigint") - own_bigint == n_values).alias("all_bigint"),
+        F.when(n_values > 0, F.col("n_double") - own_double == n_values).alias("all_double"),
     )
+    counts = records.groupBy("file_id").agg((F.count("*") - 1).alias("n_records"))
+    unknown = F.lit(None).cast("boolean")
+    whole = heads.join(counts, "file_id").select(
+        "file_id",
+        F.lit(None).cast("string").alias("column_name"),
+        F.lit(None).cast("int").alias("place"),
+        F.when(F.col("_usable"), F.col("n_records")).alias("n_values"),
+        unknown.alias("all_bigint"),
+        unknown.alias("all_double"),
+    )
+    return named.unionByName(whole)
 
 
 def table_locations(catalog: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakegate.session import shared_root
+from lakegate.session import run_folder, shared_root
 
 # Two-state automaton functions. A state is 0 or 1. A function is stored as
 # (_flip, _const): when _const is NULL it maps s to s XOR _flip, otherwise
@@ -156,3 +156,14 @@ def stored(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet below the shared checkpoint folder, for large tables that are read several times.
+
+    It takes a fraction of the space of a :func:`stored` table, readers get only the
+    columns they need, and joins are planned by its real size.
+    """
+    path = run_folder(df.sparkSession, "written")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -19,7 +19,7 @@ from lakegate.functions.expressions import (
     inferred_type_checks,
     lower_trim,
 )
-from lakegate.operators.scans import in_ranges, running_last, stored
+from lakegate.operators.scans import in_ranges, running_last, stored, written
 from lakegate.sources import landed
 
 # The columns a city file must name in its header to be read by name.
@@ -115,7 +115,7 @@ def malformed_records(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _per_file_column_nulls(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(columns, per-position NULL counts, per-file record counts) of uploads given as stored records."""
-    heads = stored(landed.headers(records))
+    heads = written(landed.headers(landed.first_records(records)))
     data = landed.with_headers(records, heads)
     nulls = (
         _values_by_position(data)
@@ -129,7 +129,7 @@ def _per_file_column_nulls(records: DataFrame) -> tuple[DataFrame, DataFrame, Da
 def null_profile_by_file(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per CSV upload and header column (first use of a name): records and NULL fields."""
     chosen = landed.lines_of(lines, csv_uploads(files))
-    cols, nulls, counts = _per_file_column_nulls(stored(landed.parse_records(chosen)))
+    cols, nulls, counts = _per_file_column_nulls(written(landed.parse_records(chosen).drop("record")))
     return (
         cols.where("first")
         .join(nulls, ["file_id", "position"], "left")
@@ -153,7 +153,7 @@ def gate_by_file(uploads: DataFrame, lines: DataFrame, fill_column: str = "state
 
 def violations_by_file(uploads: DataFrame, lines: DataFrame, fill_column: str = "state") -> DataFrame:
     """Per upload with lines: records, values the fill replaces, and the columns still NULL with their counts."""
-    return violations_in(uploads, stored(landed.parse_records(landed.lines_of(lines, uploads))), fill_column)
+    return violations_in(uploads, written(landed.parse_records(landed.lines_of(lines, uploads)).drop("record")), fill_column)
 
 
 def violations_in(uploads: DataFrame, records: DataFrame, fill_column: str = "state") -> DataFrame:
@@ -375,15 +375,21 @@ def _records_by_name(uploads: DataFrame, lines: DataFrame, required: Sequence[st
 
 def records_by_name(uploads: DataFrame, lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Data records of uploads that can be read by name, and every upload's header with its _names and whether it is _usable."""
-    records = stored(landed.parse_records(landed.lines_of(lines, uploads)))
-    heads = _named_headers(records, uploads, required)
+    records, heads = records_and_headers(uploads, lines, required)
     return records.join(heads.where("_usable"), "file_id").where(F.col("line_no") > F.col("header_line")), heads
 
 
+def records_and_headers(uploads: DataFrame, lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """All records of the uploads, headers included, and every upload's header as in :func:`records_by_name`."""
+    chosen = landed.lines_of(lines, written(uploads.select("file_id")))
+    records = written(landed.parse_records(chosen).drop("record"))
+    return records, _named_headers(records, uploads, required)
+
+
 def _named_headers(records: DataFrame, uploads: DataFrame, required: Sequence[str]) -> DataFrame:
     """Each upload's header with its names (_names) and whether they can be read by name (_usable)."""
     names = F.transform("header_fields", lambda x: lower_trim(x))
-    heads = landed.headers(records).withColumn("_names", names)
+    heads = landed.headers(landed.first_records(records)).withColumn("_names", names)
     usable = F.forall(F.array(*[F.lit(r) for r in required]), lambda r: F.array_contains("_names", r)) & (
         F.size(F.array_distinct(F.filter("_names", lambda x: x.isNotNull())))
         == F.size(F.filter("_names", lambda x: x.isNotNull()))
@@ -392,7 +398,7 @@ def _named_headers(records: DataFrame, uploads: DataFrame, required: Sequence[st
     heads = heads.withColumn("_usable", F.coalesce(usable, F.lit(False))).join(
         uploads.select("file_id", "object_key"), "file_id"
     )
-    return stored(heads)
+    return written(heads)
 
 
 def header_names(header_fields: str = "header_fields") -> F.Column:
@@ -421,8 +427,7 @@ def folder_table(uploads: DataFrame, lines: DataFrame, required: Sequence[str] =
     from its first record on, as a table over the files would read it. Only the
     column names and types reach the driver.
     """
-    records = stored(landed.parse_records(landed.lines_of(lines, uploads)))
-    heads = _named_headers(records, uploads, required)
+    records, heads = records_and_headers(uploads, lines, required)
     places = heads.where("_usable").select(F.posexplode("_names").alias("place", "name")).where("name IS NOT NULL")
     found = places.groupBy("name").agg(F.mode("place", True).alias("place")).orderBy("place", "name").collect()
     names = [r["name"] for r in found] or list(CITY_COLUMNS)

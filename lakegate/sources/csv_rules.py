@@ -65,6 +65,11 @@ def split_fields(record: Column) -> Column:
         )
         return F.nullif(F.when(tok.startswith('"'), quoted).otherwise(tok), F.lit(""))
 
-    # Most records hold no quote, and a plain split is several times faster.
-    plain = F.transform(F.split(record, ","), lambda v: F.nullif(v, F.lit("")))
-    return F.when(record.contains('"'), F.transform(tokens, value)).otherwise(plain)
+    # Most records hold no quote, and many no empty field; a plain split is several times faster.
+    plain = F.split(record, ",")
+    has_empty = record.contains(",,") | record.startswith(",") | record.endswith(",") | (record == "")
+    return (
+        F.when(record.contains('"'), F.transform(tokens, value))
+        .when(has_empty, F.transform(plain, lambda v: F.nullif(v, F.lit(""))))
+        .otherwise(plain)
+    )

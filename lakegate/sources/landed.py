@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.operators.scans import automaton_states, running_last, stored
+from lakegate.operators.scans import automaton_states, running_last, stored, written
 from lakegate.sources.csv_rules import BYTE_ORDER_MARK, clean_line, line_function, split_fields
 
 # Lines per chunk of the quoting scan; a chunk is scanned by one task.
@@ -164,16 +164,21 @@ def parse_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame
 
 
 def headers(records: DataFrame) -> DataFrame:
-    """The first record of each upload: file_id, header_line, header_record, header_fields."""
-    first = F.min_by(F.struct("line_no", "record", "fields"), F.col("line_no"))
+    """The first record of each upload: file_id, header_line, header_fields."""
+    first = F.min_by(F.struct("line_no", "fields"), F.col("line_no"))
     return records.groupBy("file_id").agg(first.alias("_h")).select(
         "file_id",
         F.col("_h.line_no").alias("header_line"),
-        F.col("_h.record").alias("header_record"),
         F.col("_h.fields").alias("header_fields"),
     )
 
 
+def first_records(records: DataFrame) -> DataFrame:
+    """The first record of each upload, from stored records: found by line number, before any text is read."""
+    first = written(records.groupBy("file_id").agg(F.min("line_no").alias("line_no")))
+    return records.join(first, ["file_id", "line_no"])
+
+
 def with_headers(records: DataFrame, header_table: DataFrame | None = None) -> DataFrame:
     """Data records (those after the header) with their upload's header columns attached."""
     if header_table is None:

@@ -114,3 +114,15 @@ def test_tables_without_objects_are_neither_fresh_nor_listed_as_held(spark, data
     missing = {(r.database_name, r.table_name) for r in store.missing_source_report(spark, folder).collect()}
     assert {(r.database_name, r.table_name) for r in fresh if r.object_count == 0} == missing
     assert all(r.total_bytes == 0 for r in fresh if r.object_count == 0) and any(r.object_count for r in fresh)
+
+
+def test_column_facts_shuffle_no_records(spark, odd):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = crawl.column_facts(odd.files.where("object_key LIKE '%.csv'"), odd.lines)
+        formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        plan = facts._jdf.queryExecution().explainString(formatted)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan)
+    assert shuffled and not [names for names in shuffled if re.search(r"\bfields#", names)]
