@@ -12,7 +12,7 @@ from lakegate.functions.expressions import DEFAULT_FILL_VALUE
 from lakegate.operators import events as ev
 from lakegate.operators import uploads
 from lakegate.operators.clean import fill_missing
-from lakegate.operators.scans import stored
+from lakegate.operators.scans import written
 from lakegate.plans.tables import LandingTables
 from lakegate.session import run_folder
 from lakegate.sources import text_files
@@ -54,7 +54,7 @@ def restore_folder(
     their header in ``path``/skipped.
     """
     spark, folder = files.sparkSession, f"{path}/files"
-    objects = stored(objects_at(files, events, moment, bucket, prefix))
+    objects = written(objects_at(files, events, moment, bucket, prefix))
     restored = objects.where("file_id IS NOT NULL")
     text_files.write_objects(restored, lines, folder)
     text_files.write_empty_objects(restored.join(lines, "file_id", "left_anti"), folder)

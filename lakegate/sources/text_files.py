@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakegate.operators.scans import stored
+from lakegate.operators.scans import written
 from lakegate.sources.files import _fs
 
 
@@ -20,7 +20,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     :func:`write_objects` makes them, is one file in parts, and its id is that key.
     """
     # Stored, as opening many small files takes longer than reading them.
-    raw = stored(
+    raw = written(
         spark.read.options(lineSep="\n", recursiveFileLookup="true").text(path).select(
             F.col("_metadata.file_path").alias("part"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -38,7 +38,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     # The lines of a block have consecutive places, as one task reads them in order.
     blocks = raw.groupBy("part", "block").agg(F.min("place").alias("first"), F.count("*").alias("lines")).withColumn("file_id", file_id)
     earlier = Window.partitionBy("file_id").orderBy("part", "block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = stored(blocks.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0))).drop("lines"))
+    blocks = written(blocks.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0))).drop("lines"))
     return raw.join(blocks, ["part", "block"]).select(
         "file_id", (F.col("place") - F.col("first") + F.col("before") + 1).alias("line_no"), "text"
     )
@@ -52,7 +52,9 @@ def write_objects(uploads: DataFrame, lines: DataFrame, path: str) -> None:
     """
     text = lines.select("file_id", "line_no", "text").join(uploads.select("file_id", "object_key"), "file_id")
     ordered = text.repartitionByRange("object_key", "line_no").sortWithinPartitions("object_key", "line_no")
-    ordered.select("object_key", "text").write.partitionBy("object_key").option("lineSep", "\n").text(path)
+    # Each task moves its own files into place; by default one process would move them all, one by one, at the end.
+    own_moves = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+    ordered.select("object_key", "text").write.partitionBy("object_key").options(lineSep="\n", **own_moves).text(path)
 
 
 def write_empty_objects(uploads: DataFrame, path: str) -> None:

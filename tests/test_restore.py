@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from lakegate.plans import incremental, restore
+from lakegate.sources import text_files
 from lakegate.sources.files import snapshot_rows
 from tests.test_refresh import EVENTS, event, hour
 
@@ -54,3 +55,12 @@ def test_a_history_left_unwritten_is_written_by_the_next_run(spark, workdir, mon
         patch.setattr(incremental, "write_snapshot", lambda *_: None)  # Stopped after the upload was marked as handled.
         incremental.extend_history(files, lines, workdir)
     assert incremental.extend_history(files, lines, workdir).count() == 1
+
+
+def test_lines_of_restored_files_are_kept_as_parquet(spark, workdir):
+    uploads = spark.createDataFrame([(1, "a.csv")], "file_id bigint, object_key string")
+    lines = spark.createDataFrame([(1, 1, "id,city"), (1, 2, "1,X")], "file_id bigint, line_no int, text string")
+    text_files.write_objects(uploads, lines, f"{workdir}/kept")
+    read = text_files.read_lines(spark, f"{workdir}/kept")
+    assert sorted(map(tuple, read.collect())) == [("a.csv", 1, "id,city"), ("a.csv", 2, "1,X")]
+    assert read.inputFiles()
