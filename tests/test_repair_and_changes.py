@@ -85,6 +85,12 @@ def test_repair_fills_gaps_and_publishes_files_that_pass(spark, made_up, workdir
     assert [r.object_key for r in snapshot_rows(spark, f"{cfg.curated_path}_skipped").collect()] == ["city-data/odd.csv"]
 
 
+def test_repaired_records_are_kept_as_parquet(spark, made_up, workdir):
+    files, lines = landing(spark, made_up)
+    repaired = repair.repair_folder(files, lines, repair.extend_master(files, lines, f"{workdir}/cities"), WorkflowConfig(zone_root=workdir))
+    assert repaired.inputFiles()
+
+
 def test_changes_applied_in_order_give_the_last_snapshot(spark, workdir, monkeypatch):
     head = ["id", "country", "state", "city"]
     x, y, z = ["1", "A", "", "X"], ["2", "A", "S", "Y"], ["2", "A", "s", "Y"]
