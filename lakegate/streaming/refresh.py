@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakegate.operators import crawl, uploads
 from lakegate.operators import events as ev
 from lakegate.operators.clean import fill_missing
-from lakegate.operators.scans import stored, total_at
+from lakegate.operators.scans import total_at, written
 from lakegate.plans import crawling, incremental, workflow
 from lakegate.sources import landed
 from lakegate.sources.file_sets import CURRENT_SCHEMA, file_rows, replace_files
@@ -73,8 +73,8 @@ class _Batch:
         """Rows of each run's version; every version not cleaned before gets its processed snapshot."""
         done = snapshot_rows(self.spark, f"{self.root}/cleaned/current", CURRENT_SCHEMA).select(F.col("object_key").cast("long").alias("file_id"))
         new = self.versions.join(done, "file_id", "left_anti")
-        records = stored(landed.parse_records(landed.lines_of(self.lines, new)))
-        heads = stored(landed.headers(records))
+        records = written(landed.parse_records(landed.lines_of(self.lines, new)).drop("record"))
+        heads = written(landed.headers(landed.first_records(records)))
         data = landed.with_headers(records, heads).select(
             F.col("file_id").cast("string").alias("object_key"), "line_no", uploads.header_names().alias("names"), F.col("fields").alias("values")
         )
