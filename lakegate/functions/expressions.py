@@ -37,7 +37,9 @@ def is_blank(c: Column) -> Column:
 
 def inferred_type_checks(c: Column) -> tuple[Column, Column]:
     """(looks like bigint, looks like double) for one string value; NULL stays NULL."""
-    return c.rlike(_BIGINT_TEXT), c.rlike(_DOUBLE_TEXT)
+    # Digits, signs and the point sort before the colon, letters after it: most text needs no pattern.
+    may_be_number = c < F.lit(":")
+    return may_be_number & c.rlike(_BIGINT_TEXT), may_be_number & c.rlike(_DOUBLE_TEXT)
 
 
 def inferred_type(all_bigint: Column, all_double: Column, non_null: Column) -> Column:

@@ -14,40 +14,56 @@ from pyspark.sql import functions as F
 from lakegate.functions.expressions import inferred_type, inferred_type_checks
 from lakegate.operators import uploads as up
 from lakegate.operators.events import split_location
+from lakegate.operators.scans import written
+from lakegate.sources import landed
 
 #: One row per upload and named column, and one without a name that counts the upload's records, NULL if it can't be read by name.
 FACTS_SCHEMA = "file_id bigint, column_name string, place int, n_values bigint, all_bigint boolean, all_double boolean"
 
 
+#: What a value can be read as, each kind also as the ones before it; 0 stands for NULL.
+_STRING, _DOUBLE, _BIGINT = 1, 2, 3
+
+
+def _kind(value: Column) -> Column:
+    is_bigint, is_double = inferred_type_checks(value)
+    return F.when(value.isNull(), 0).when(is_bigint, _BIGINT).when(is_double, _DOUBLE).otherwise(_STRING)
+
+
 def column_facts(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Facts (FACTS_SCHEMA) about the records and every named column of the given uploads; names are lower-cased and trimmed."""
-    records, heads = up.records_and_headers(uploads, lines)
-    # Headers are counted with the records and taken off after, so that no text is joined or shuffled.
-    is_bigint, is_double = inferred_type_checks(F.col("value"))
-    seen = (
-        records.select("file_id", F.posexplode("fields").alias("place", "value"))
-        .where("value IS NOT NULL")
+    chosen = landed.lines_of(lines, written(uploads.select("file_id")))
+    records = landed.parse_records(chosen).join(written(landed.header_lines(chosen)), "file_id")
+    # Records are counted by the kinds of their values as they are parsed, so that none is stored or taken apart.
+    seen = written(
+        records.groupBy(
+            "file_id", F.when(F.col("line_no") == F.col("header_line"), F.col("fields")).alias("header_fields"), F.transform("fields", _kind).alias("kinds")
+        ).agg(F.count("*").alias("n"))
+    )
+    heads = up.named_headers(seen.where("header_fields IS NOT NULL").select("file_id", "header_fields"), uploads)
+    data = seen.where("header_fields IS NULL")
+    has_value = F.col("kind") > 0
+    values = (
+        data.select("file_id", "n", F.posexplode("kinds").alias("place", "kind"))
         .groupBy("file_id", "place")
-        .agg(F.count("*").alias("n"), F.count_if(is_bigint).alias("n_bigint"), F.count_if(is_double).alias("n_double"))
+        .agg(F.sum(F.when(has_value, F.col("n"))).alias("n"), F.min(F.when(has_value, F.col("kind"))).alias("kind"))
     )
-    columns = heads.where("_usable").select("file_id", F.posexplode("_names").alias("place", "column_name"), "header_fields").where("column_name IS NOT NULL")
-    own_bigint, own_double = (F.coalesce(c, F.lit(False)).cast("int") for c in inferred_type_checks(F.get("header_fields", F.col("place"))))
-    n_values = F.col("n") - 1
-    named = columns.join(seen, ["file_id", "place"]).select(
+    columns = heads.where("_usable").select("file_id", F.posexplode("_names").alias("place", "column_name")).where("column_name IS NOT NULL")
+    named = columns.join(values, ["file_id", "place"], "left").select(
         "file_id",
         "column_name",
         "place",
-        n_values.alias("n_values"),
-        F.when(n_values > 0, F.col("n_bigint") - own_bigint == n_values).alias("all_bigint"),
-        F.when(n_values > 0, F.col("n_double") - own_double == n_values).alias("all_double"),
+        F.coalesce("n", F.lit(0)).alias("n_values"),
+        (F.col("kind") == _BIGINT).alias("all_bigint"),
+        (F.col("kind") >= _DOUBLE).alias("all_double"),
     )
-    counts = records.groupBy("file_id").agg((F.count("*") - 1).alias("n_records"))
+    counts = data.groupBy("file_id").agg(F.sum("n").alias("n_records"))
     unknown = F.lit(None).cast("boolean")
-    whole = heads.join(counts, "file_id").select(
+    whole = heads.join(counts, "file_id", "left").select(
         "file_id",
         F.lit(None).cast("string").alias("column_name"),
         F.lit(None).cast("int").alias("place"),
-        F.when(F.col("_usable"), F.col("n_records")).alias("n_values"),
+        F.when(F.col("_usable"), F.coalesce("n_records", F.lit(0))).alias("n_values"),
         unknown.alias("all_bigint"),
         unknown.alias("all_double"),
     )

@@ -383,13 +383,13 @@ def records_and_headers(uploads: DataFrame, lines: DataFrame, required: Sequence
     """All records of the uploads, headers included, and every upload's header as in :func:`records_by_name`."""
     chosen = landed.lines_of(lines, written(uploads.select("file_id")))
     records = written(landed.parse_records(chosen).drop("record"))
-    return records, _named_headers(records, uploads, required)
+    return records, named_headers(landed.headers(landed.first_records(records)), uploads, required)
 
 
-def _named_headers(records: DataFrame, uploads: DataFrame, required: Sequence[str]) -> DataFrame:
+def named_headers(header_table: DataFrame, uploads: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Each upload's header with its names (_names) and whether they can be read by name (_usable)."""
     names = F.transform("header_fields", lambda x: lower_trim(x))
-    heads = landed.headers(landed.first_records(records)).withColumn("_names", names)
+    heads = header_table.withColumn("_names", names)
     usable = F.forall(F.array(*[F.lit(r) for r in required]), lambda r: F.array_contains("_names", r)) & (
         F.size(F.array_distinct(F.filter("_names", lambda x: x.isNotNull())))
         == F.size(F.filter("_names", lambda x: x.isNotNull()))

@@ -47,8 +47,17 @@ def line_function(text: Column) -> tuple[Column, Column]:
 
     Lines without a quote character keep the state and need not be scanned.
     """
-    from_out = text.rlike(OPENS_FROM_OUTSIDE).cast("int")
-    from_in = text.rlike(STAYS_INSIDE).cast("int")
+    # A line ends inside quotes only if its last quote opens a field or is the second of a doubled
+    # one. Few lines do, and the others need no pattern.
+    after = F.substring_index(text, '"', -1)
+    may_end_inside = (
+        ~text.contains('"')
+        | text.endswith(F.concat(F.lit(',"'), after))
+        | text.endswith(F.concat(F.lit('""'), after))
+        | (text == F.concat(F.lit('"'), after))
+    )
+    from_out = (may_end_inside & text.rlike(OPENS_FROM_OUTSIDE)).cast("int")
+    from_in = (may_end_inside & text.rlike(STAYS_INSIDE)).cast("int")
     flip = F.when((from_out == 1) & (from_in == 0), 1).otherwise(0)
     const = F.when(from_out == from_in, from_out)
     return flip, const
@@ -63,13 +72,19 @@ def split_fields(record: Column) -> Column:
             F.replace(F.regexp_extract(tok, _QUOTED_TOKEN, 1), F.lit('""'), F.lit('"')),
             F.regexp_extract(tok, _QUOTED_TOKEN, 2),
         )
-        return F.nullif(F.when(tok.startswith('"'), quoted).otherwise(tok), F.lit(""))
+        # Most quoted values end at their second quote and need no pattern.
+        return (
+            F.when(~tok.startswith('"'), F.when(tok != "", tok))
+            .when(tok == '""', F.lit(None))
+            .when(F.locate('"', tok, 2) == F.length(tok), F.substring(tok, F.lit(2), F.length(tok) - 2))
+            .otherwise(F.nullif(quoted, F.lit("")))
+        )
 
     # Most records hold no quote, and many no empty field; a plain split is several times faster.
     plain = F.split(record, ",")
     has_empty = record.contains(",,") | record.startswith(",") | record.endswith(",") | (record == "")
     return (
         F.when(record.contains('"'), F.transform(tokens, value))
-        .when(has_empty, F.transform(plain, lambda v: F.nullif(v, F.lit(""))))
+        .when(has_empty, F.transform(plain, lambda v: F.when(v != "", v)))
         .otherwise(plain)
     )

@@ -93,12 +93,14 @@ def _record_spans(clean: DataFrame, chunk_lines: int) -> DataFrame:
 
     The scans below read their input several times, so the lines' effects and
     then the few changes of state are stored: the text is gone through once.
+    Only uploads with a line that can open a quote take part in them.
     """
     flip, const = line_function(F.col("text"))
-    quoted = stored(
+    quoted = written(
         clean.where(F.col("text").contains('"')).select("file_id", "line_no", flip.alias("_flip"), const.alias("_const"))
     )
-    states = automaton_states(quoted, "file_id", "line_no", chunk_lines)
+    opening = quoted.where((F.col("_flip") == 1) | (F.col("_const") == 1)).select("file_id").distinct()
+    states = automaton_states(quoted.join(opening, "file_id", "left_semi"), "file_id", "line_no", chunk_lines)
     # Lines where the state changes: an opener starts a multi-line record, a closer ends it.
     transitions = stored(
         states.where(F.col("_state_before") != F.col("_state_after")).select(
@@ -173,6 +175,11 @@ def headers(records: DataFrame) -> DataFrame:
     )
 
 
+def header_lines(lines: DataFrame) -> DataFrame:
+    """Where the first record of each upload starts, from its lines: file_id, header_line."""
+    return clean_lines(lines).where("text != ''").groupBy("file_id").agg(F.min("line_no").alias("header_line"))
+
+
 def first_records(records: DataFrame) -> DataFrame:
     """The first record of each upload, from stored records: found by line number, before any text is read."""
     first = written(records.groupBy("file_id").agg(F.min("line_no").alias("line_no")))

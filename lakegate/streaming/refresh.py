@@ -73,7 +73,9 @@ class _Batch:
         """Rows of each run's version; every version not cleaned before gets its processed snapshot."""
         done = snapshot_rows(self.spark, f"{self.root}/cleaned/current", CURRENT_SCHEMA).select(F.col("object_key").cast("long").alias("file_id"))
         new = self.versions.join(done, "file_id", "left_anti")
-        records = written(landed.parse_records(landed.lines_of(self.lines, new)).drop("record"))
+        # Parsing goes through the text several times, so these versions are first taken out of all uploads' lines.
+        text = written(landed.lines_of(self.lines, new))
+        records = written(landed.parse_records(text).drop("record"))
         heads = written(landed.headers(landed.first_records(records)))
         data = landed.with_headers(records, heads).select(
             F.col("file_id").cast("string").alias("object_key"), "line_no", uploads.header_names().alias("names"), F.col("fields").alias("values")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from lakegate.operators import crawl
 from lakegate.plans import crawling
 from lakegate.plans.tables import LandingTables
+from lakegate.session import shared_root
 from lakegate.sources import landed
-from lakegate.sources.files import snapshot_rows
+from lakegate.sources.files import _fs, snapshot_rows
 from tests.brute import parse_table
 
 
@@ -126,3 +127,21 @@ def test_column_facts_shuffle_no_records(spark, odd):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan)
     assert shuffled and not [names for names in shuffled if re.search(r"\bfields#", names)]
+
+
+def test_column_facts_store_no_record(spark):
+    files = spark.createDataFrame([(1, "city-data/a.csv"), (2, "city-data/b.csv")], "file_id bigint, object_key string")
+    texts = {1: ["", "id,country,city,n", *[f'{i},A,"x, y",{i}.5' for i in range(500)]], 2: ["id,country,city", '1,"A', 'B",']}
+    lines = spark.createDataFrame([(f, n, t) for f, rows in texts.items() for n, t in enumerate(rows, 1)], "file_id bigint, line_no int, text string")
+    stored = f"{shared_root(spark)}/lakegate"
+    fs, folder = _fs(spark, stored)
+    listed = lambda: {s.getPath().toString() for s in fs.listStatus(folder)} if fs.exists(folder) else set()
+    before = listed()
+    facts = {(r.file_id, r.column_name): (r.n_values, r.all_bigint, r.all_double) for r in crawl.column_facts(files, lines).collect()}
+    assert facts == {
+        (1, None): (500, None, None), (1, "id"): (500, True, True), (1, "country"): (500, False, False), (1, "city"): (500, False, False), (1, "n"): (500, False, True),
+        (2, None): (1, None, None), (2, "id"): (1, True, True), (2, "country"): (1, False, False), (2, "city"): (0, None, None),
+    }
+    # Places of quotes may be kept for every line, the records' values may not.
+    kept = [spark.read.parquet(path) for path in listed() - before]
+    assert kept and all(table.count() < 10 for table in kept if "fields" in table.columns or "kinds" in table.columns)

@@ -1,9 +1,12 @@
 """The distributed CSV reader against Python's csv module on built and real uploads."""
 
+import csv
+import itertools
+
 import pytest
 from pyspark.sql import functions as F
 
-from lakegate.sources import landed
+from lakegate.sources import csv_rules, landed
 from tests.brute import parse_table
 
 # Made-up uploads exercising every quoting rule; small chunk sizes make the
@@ -89,3 +92,20 @@ def test_lines_of_chosen_uploads_are_read_a_few_times_only(spark):
     uploads.unpersist()
     assert len(records) == 20 * 4
     assert read.value <= 5 * 20 * len(text)
+
+
+def test_short_lines_of_every_kind_are_read_like_csv(spark):
+    texts = ["".join(chars) for n in range(1, 7) for chars in itertools.product('",a', repeat=n)]
+    text = F.col("text")
+    flip, const = csv_rules.line_function(text)
+    read = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        "text",
+        csv_rules.split_fields(text).alias("fields"),
+        F.coalesce(const, flip).alias("after_outside"),
+        F.coalesce(const, (flip + 1) % 2).alias("after_inside"),
+        text.rlike(csv_rules.OPENS_FROM_OUTSIDE).cast("int").alias("opens"),
+        text.rlike(csv_rules.STAYS_INSIDE).cast("int").alias("stays"),
+    )
+    rows = read.collect()
+    assert [r.fields for r in rows] == [[v or None for v in next(csv.reader([r.text]))] for r in rows]
+    assert [(r.after_outside, r.after_inside) for r in rows] == [(r.opens, r.stays) for r in rows]
