@@ -75,7 +75,8 @@ def automaton_states(
     NULL). Rows whose function is the identity may be left out. Returns ``df``
     with ``_state_before`` and ``_state_after``.
     """
-    chunked = df.withColumn("_chunk", F.floor(F.col(pos) / F.lit(chunk_size)))
+    # The join below implies this filter for one of its sides only; stated here, both sides read the same shuffled rows.
+    chunked = df.withColumn("_chunk", F.floor(F.col(pos) / F.lit(chunk_size))).where(F.col("_chunk").isNotNull())
     inner = _exclusive_prefix(chunked, [key, "_chunk"], pos)
     chunks = _group_composition(inner, [key, "_chunk"], pos)
     carry = _exclusive_prefix(chunks, [key], "_chunk").select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakegate.functions.expressions import DEFAULT_FILL_VALUE, fill_missing_value
 from lakegate.operators import uploads
-from lakegate.operators.scans import stored
+from lakegate.operators.scans import stored, written
 from lakegate.plans.tables import LandingTables
 from lakegate.plans.workflow import WorkflowConfig
 from lakegate.session import run_folder
@@ -31,7 +31,7 @@ def publish_folder(
     its curated one only if it passes, so no file stops or changes another. Returns a report per failed file
     (object_key, problem, row_count, violations), which is kept beside the curated files.
     """
-    records = stored(landed.parse_records(text_files.read_lines(spark, csv_path)))
+    records = stored(landed.parse_records(text_files.read_lines(spark, csv_path)).drop("record"))
     heads = landed.headers(records).withColumn("names", F.transform("header_fields", F.lower))
     named = F.filter("names", lambda n: n.isNotNull())
     heads = stored(
@@ -42,11 +42,12 @@ def publish_folder(
             ),
         )
     )
-    readable = stored(heads.where("problem IS NULL").select("file_id", "header_line", "names", uploads.header_names("names").alias("columns")))
+    # Written, so that its real size is known and records join it without being shuffled.
+    readable = written(heads.where("problem IS NULL").select("file_id", "header_line", "names", uploads.header_names("names").alias("columns")))
     value = lambda name, i: F.when(name.eqNullSafe(fill_column), fill_missing_value(F.try_element_at("fields", i + 1), fill_value)).otherwise(
         F.try_element_at("fields", i + 1)
     )
-    data = stored(
+    data = (
         records.join(readable, "file_id")
         .where(F.col("line_no") > F.col("header_line"))
         .select(F.col("file_id").alias("object_key"), "line_no", F.col("columns").alias("names"), F.transform("names", value).alias("values"))

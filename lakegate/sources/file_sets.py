@@ -1,8 +1,8 @@
 """Sets of snapshots, one per file, that one distributed job replaces together.
 
-Each run writes the rows of its files into a folder of its own, in order of file
-and line. Small files share a Parquet file there, so the number of Parquet files follows
-the amount of data, not the number of files; their order lets a reader of one file skip the others.
+Each run writes the rows of its files into a folder of its own. Small files share
+a Parquet file there, so the number of Parquet files follows the amount of data, not
+the number of files. Each is in order of file and line, which lets a reader of one file skip the others.
 A small table names the run that each file's current rows are from; it is itself
 a snapshot, so all files of a run appear at once and files that it leaves out
 keep their earlier rows.
@@ -28,8 +28,8 @@ def replace_files(rows: DataFrame, keys: DataFrame, path: str) -> None:
     """
     spark, run = rows.sparkSession, f"run{uuid.uuid4().hex[:12]}"
     keys = stored(keys.select("object_key").distinct())
-    # Ranges of rows, so that a large file spreads over tasks and small ones share them.
-    dealt = rows.repartitionByRange("object_key", "line_no").sortWithinPartitions("object_key", "line_no")
+    # Small files share a task and a large one is split over several. Unlike ranges, this needs no look at the rows beforehand.
+    dealt = rows.hint("rebalance", "object_key").sortWithinPartitions("object_key", "line_no")
     dealt.write.parquet(f"{path}/rows/run={run}")
     kept = snapshot_rows(spark, f"{path}/current", CURRENT_SCHEMA).join(keys, "object_key", "left_anti")
     write_snapshot(kept.unionByName(keys.withColumn("run", F.lit(run))), f"{path}/current")

@@ -91,6 +91,8 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 def _record_spans(clean: DataFrame, chunk_lines: int) -> DataFrame:
     """(file_id, line_no, _rec_start) for every line of a record that spans lines.
 
+    A quote left open makes one record of all lines from there to the upload's end. It has
+    a single row, without line_no, so that nobody has to look for the last line.
     The scans below read their input several times, so the lines' effects and
     then the few changes of state are stored: the text is gone through once.
     Only uploads with a line that can open a quote take part in them.
@@ -116,19 +118,21 @@ def _record_spans(clean: DataFrame, chunk_lines: int) -> DataFrame:
         )
     )
     closed = paired.where(F.col("_opener").isNull()).select(
-        "file_id", F.col("_open").alias("_start"), F.col("line_no").alias("_end")
+        "file_id", F.col("_open").alias("_rec_start"), F.col("line_no").alias("_end")
     )
-    openers = paired.where(F.col("_opener").isNotNull()).select("file_id", F.col("line_no").alias("_start"))
-    unclosed = openers.join(closed, ["file_id", "_start"], "left_anti")
-    last_line = clean.groupBy("file_id").agg(F.max("line_no").alias("_end"))
-    spans = closed.withColumn("_unclosed", F.lit(False)).unionByName(
-        unclosed.join(last_line, "file_id").withColumn("_unclosed", F.lit(True))
-    )
-    return spans.select(
-        "file_id",
-        F.col("_start").alias("_rec_start"),
-        "_unclosed",
-        F.explode(F.sequence(F.col("_start"), F.col("_end"))).alias("line_no"),
+    openers = paired.where(F.col("_opener").isNotNull()).select("file_id", F.col("line_no").alias("_rec_start"))
+    unclosed = openers.join(closed, ["file_id", "_rec_start"], "left_anti")
+    spans = closed.select("file_id", "_rec_start", F.explode(F.sequence("_rec_start", "_end")).alias("line_no"))
+    return spans.unionByName(unclosed, allowMissingColumns=True)
+
+
+def _with_record_starts(clean: DataFrame, spans: DataFrame) -> DataFrame:
+    """``clean`` with the first line of the record that each line is part of (_start), NULL for a line that is its own record."""
+    unclosed = spans.where(F.col("line_no").isNull()).select(F.col("file_id").alias("_file"), F.col("_rec_start").alias("_open_start"))
+    left_open = (F.col("file_id") == F.col("_file")) & (F.col("line_no") >= F.col("_open_start"))
+    tagged = clean.join(spans, ["file_id", "line_no"], "left").join(unclosed, left_open, "left")
+    return tagged.select(
+        "file_id", "line_no", "text", F.coalesce("_rec_start", "_open_start").alias("_start"), F.col("_rec_start").isNull().alias("_unclosed")
     )
 
 
@@ -141,14 +145,16 @@ def parse_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame
     """
     clean = clean_lines(lines)
     spans = stored(_record_spans(clean, chunk_lines))
-    tagged = clean.join(spans, ["file_id", "line_no"], "left")
-    single = tagged.where(F.col("_rec_start").isNull() & (F.col("text") != "")).select(
+    single = _with_record_starts(clean, spans).where(F.col("_start").isNull() & (F.col("text") != "")).select(
         "file_id", "line_no", F.col("text").alias("record")
     )
     ordered = F.array_sort(F.collect_list(F.struct("line_no", "text")))
+    # Most uploads have no record that spans lines and end here at once.
+    spanning = clean.join(spans.select("file_id"), "file_id", "left_semi")
     multi = (
-        tagged.where(F.col("_rec_start").isNotNull())
-        .groupBy("file_id", "_rec_start")
+        _with_record_starts(spanning, spans)
+        .where(F.col("_start").isNotNull())
+        .groupBy("file_id", "_start")
         .agg(
             F.array_join(F.transform(ordered, lambda x: x["text"]), "\n").alias("_joined"),
             F.max("_unclosed").alias("_unclosed"),
@@ -156,10 +162,9 @@ def parse_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame
         # A quote left open at the end of the upload keeps the final line feed.
         .select(
             "file_id",
-            "_rec_start",
+            F.col("_start").alias("line_no"),
             F.when(F.col("_unclosed"), F.concat("_joined", F.lit("\n"))).otherwise(F.col("_joined")).alias("record"),
         )
-        .withColumnRenamed("_rec_start", "line_no")
     )
     records = single.unionByName(multi)
     return records.withColumn("fields", split_fields(F.col("record")))

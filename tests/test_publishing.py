@@ -94,3 +94,14 @@ def test_small_files_share_parquet_files(spark, workdir):
     replace_files(rows, rows.select("object_key"), f"{workdir}/set")
     assert {tuple(r) for r in file_rows(spark, f"{workdir}/set").select(*rows.columns).collect()} == {tuple(r) for r in rows.collect()}
     assert len([f for _, _, names in os.walk(f"{workdir}/set/rows") for f in names if f.endswith(".parquet")]) < 50
+
+
+def test_rows_are_computed_once_for_a_write(spark, workdir):
+    computed = spark.sparkContext.accumulator(0)
+
+    def row(i):
+        computed.add(1)
+        return f"{i % 7}.csv", i
+
+    replace_files(spark.createDataFrame(spark.sparkContext.range(300).map(row), "object_key string, line_no int"), spark.createDataFrame([("0.csv",)], "object_key string"), f"{workdir}/set")
+    assert computed.value == 300 and file_rows(spark, f"{workdir}/set").count() == 43
