@@ -9,6 +9,7 @@ large upload is spread over all tasks rather than collected in one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -333,7 +334,7 @@ def field_named(names: str, name: str) -> F.Column:
     return F.when(pos > 0, F.try_element_at("fields", F.greatest(pos, F.lit(1))))
 
 
-def dialect_rows(uploads: DataFrame, lines: DataFrame, columns: Sequence[str] = CITY_COLUMNS,
+def dialect_rows(uploads: DataFrame, lines: DataFrame | ParsedUploads, columns: Sequence[str] = CITY_COLUMNS,
                  required: Sequence[str] = REQUIRED_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Records of many uploads aligned by header name, and the uploads skipped for their header.
 
@@ -367,23 +368,41 @@ def judged_rows(uploads: DataFrame, lines: DataFrame, filled: str = "state", col
     ), skipped
 
 
-def _records_by_name(uploads: DataFrame, lines: DataFrame, required: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _records_by_name(uploads: DataFrame, lines: DataFrame | ParsedUploads, required: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Data records with their upload's header names (_names), and the uploads skipped for their header."""
     data, heads = records_by_name(uploads, lines, required)
     return data, heads.where(~F.col("_usable")).select("file_id", "object_key")
 
 
-def records_by_name(uploads: DataFrame, lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> tuple[DataFrame, DataFrame]:
+class ParsedUploads(NamedTuple):
+    """All records of some uploads, and the header of each. Jobs that take ``lines`` by name take this too, and then parse nothing."""
+
+    records: DataFrame
+    headers: DataFrame
+
+
+def parse_uploads(uploads: DataFrame, lines: DataFrame) -> ParsedUploads:
+    """The uploads' records, stored, so that several jobs on these uploads or on a part of them can share them."""
+    chosen = landed.lines_of(lines, written(uploads.select("file_id")))
+    records = written(landed.parse_records(chosen).drop("record"))
+    return ParsedUploads(records, landed.headers(landed.first_records(records)))
+
+
+def records_by_name(uploads: DataFrame, lines: DataFrame | ParsedUploads, required: Sequence[str] = REQUIRED_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Data records of uploads that can be read by name, and every upload's header with its _names and whether it is _usable."""
     records, heads = records_and_headers(uploads, lines, required)
     return records.join(heads.where("_usable"), "file_id").where(F.col("line_no") > F.col("header_line")), heads
 
 
-def records_and_headers(uploads: DataFrame, lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> tuple[DataFrame, DataFrame]:
-    """All records of the uploads, headers included, and every upload's header as in :func:`records_by_name`."""
-    chosen = landed.lines_of(lines, written(uploads.select("file_id")))
-    records = written(landed.parse_records(chosen).drop("record"))
-    return records, named_headers(landed.headers(landed.first_records(records)), uploads, required)
+def records_and_headers(
+    uploads: DataFrame, lines: DataFrame | ParsedUploads, required: Sequence[str] = REQUIRED_COLUMNS
+) -> tuple[DataFrame, DataFrame]:
+    """All records of the uploads, headers included, and every upload's header as in :func:`records_by_name`.
+
+    Records given as ParsedUploads come back as they are, with those of other uploads; only the headers are chosen.
+    """
+    parsed = lines if isinstance(lines, ParsedUploads) else parse_uploads(uploads, lines)
+    return parsed.records, named_headers(parsed.headers, uploads, required)
 
 
 def named_headers(header_table: DataFrame, uploads: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:

gap_repair_job: parse the uploads once for the master and the repair

Symptom: the job read 3.65 million rows for 274,000 lines of uploads, as it parsed the same files twice.
Evidence: the event log shows two full parses, one for the city master and one for the current files, which are all among the uploads of the master; the judged records were also shuffled and stored a second time to add one column.
Fix: parse the uploads once and hand the stored records and headers to both steps; join the failed files to the repaired records when these are read. The few uploads that may hold an open quote are written with their size known, so that the quoting scan need not gather each upload's lines in one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1265 -> 1187 s, shuffle 3.39 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 4.05 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 648 -> 648 MB; at 6 GB of input CPU 5291 -> 4475 s, shuffle 21.76 -> 13.87 GB, spill 8.26 -> 7.26 GB, read 40.47 -> 25.59 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 1231 -> 1633 MB; with hot keys, at 1 GB of input CPU 1423 -> 1184 s, shuffle 3.38 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 4.07 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 648 -> 648 MB.

@@ -101,7 +101,8 @@ def _record_spans(clean: DataFrame, chunk_lines: int) -> DataFrame:
     quoted = written(
         clean.where(F.col("text").contains('"')).select("file_id", "line_no", flip.alias("_flip"), const.alias("_const"))
     )
-    opening = quoted.where((F.col("_flip") == 1) | (F.col("_const") == 1)).select("file_id").distinct()
+    # Written, so that Spark knows how few they are and need not gather each upload's lines in one task to join them.
+    opening = written(quoted.where((F.col("_flip") == 1) | (F.col("_const") == 1)).select("file_id").distinct())
     states = automaton_states(quoted.join(opening, "file_id", "left_semi"), "file_id", "line_no", chunk_lines)
     # Lines where the state changes: an opener starts a multi-line record, a closer ends it.
     transitions = stored(

@@ -7,6 +7,7 @@ import pytest
 
 from lakegate.plans import change_feed, repair
 from lakegate.plans.workflow import WorkflowConfig
+from lakegate.sources import landed
 from lakegate.sources.files import snapshot_rows
 from tests.test_refresh import EVENTS, KEY, event, hour
 
@@ -91,6 +92,17 @@ def test_repaired_records_are_kept_as_parquet(spark, made_up, workdir):
     assert repaired.inputFiles()
 
 
+def test_job_parses_the_uploads_once(spark, made_up, workdir, monkeypatch):
+    files, lines = landing(spark, made_up)
+    files.write.parquet(f"{workdir}/landed_files.parquet")
+    lines.write.parquet(f"{workdir}/landed_lines.parquet")
+    apart = repair.repair_folder(files, lines, repair.extend_master(files, lines, f"{workdir}/cities"), WorkflowConfig(zone_root=workdir)).collect()
+    parse, calls = landed.parse_records, []
+    monkeypatch.setattr(landed, "parse_records", lambda *args: calls.append(args) or parse(*args))
+    assert sorted(map(repr, repair.gap_repair_job(spark, workdir).collect())) == sorted(map(repr, apart)) and apart
+    assert len(calls) == 1
+
+
 def test_changes_applied_in_order_give_the_last_snapshot(spark, workdir, monkeypatch):
     head = ["id", "country", "state", "city"]
     x, y, z = ["1", "A", "", "X"], ["2", "A", "S", "Y"], ["2", "A", "s", "Y"]
