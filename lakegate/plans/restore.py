@@ -15,7 +15,7 @@ from lakegate.operators.clean import fill_missing
 from lakegate.operators.scans import written
 from lakegate.plans.tables import LandingTables
 from lakegate.session import run_folder
-from lakegate.sources import text_files
+from lakegate.sources import landed, text_files
 from lakegate.sources.files import write_snapshot
 
 log = logging.getLogger(__name__)
@@ -56,8 +56,10 @@ def restore_folder(
     spark, folder = files.sparkSession, f"{path}/files"
     objects = written(objects_at(files, events, moment, bucket, prefix))
     restored = objects.where("file_id IS NOT NULL")
-    text_files.write_objects(restored, lines, folder)
-    text_files.write_empty_objects(restored.join(lines, "file_id", "left_anti"), folder)
+    # The store keeps the lines of every version of every object; those of one moment are taken out once.
+    content = written(landed.lines_of(lines.select("file_id", "line_no", "text"), restored))
+    text_files.write_objects(restored, content, folder)
+    text_files.write_empty_objects(restored.join(content, "file_id", "left_anti"), folder)
 
     # In the restored files a key is the only id.
     tables = restored.where(F.col("object_key").endswith(".csv"))

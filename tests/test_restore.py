@@ -47,6 +47,24 @@ def test_folder_comes_back_as_it_stood(spark, workdir):
     assert before.count() == 0
 
 
+def test_stored_lines_are_read_once(spark, workdir):
+    read = spark.sparkContext.accumulator(0)
+
+    def line(row):
+        read.add(1)
+        return row
+
+    key, other = f"{FOLDER}/a.csv", f"{FOLDER}/empty.csv"
+    files = spark.createDataFrame([(i, "geo-lake-raw", k, hour(1), "e") for i, k in ((1, key), (2, other))], "file_id bigint, bucket string, object_key string, uploaded_at timestamp, etag string")
+    texts = ["id,country,state,city", "1,A,S,X"]
+    rows = [(i, key, n, text) for i in (1, 3) for n, text in enumerate(texts, 1)]
+    lines = spark.createDataFrame(spark.sparkContext.parallelize(rows).map(line), "file_id bigint, object_key string, line_no int, text string")
+    events = spark.createDataFrame([event("a", 1, 2, key), event("b", 1, 2, other)], EVENTS)
+    found = restore.restore_folder(files, lines, events, hour(3).replace(tzinfo=dt.timezone.utc), workdir)
+    assert [tuple(r) for r in found.collect()] == [(1, key, "1", "A", "S", "X", None)]
+    assert os.path.getsize(f"{workdir}/files/{other}") == 0 and read.value == len(rows)
+
+
 def test_a_history_left_unwritten_is_written_by_the_next_run(spark, workdir, monkeypatch):
     files = spark.createDataFrame([(1, "geo-lake-raw", "city-data/a.csv", hour(1), "e")], "file_id bigint, bucket string, object_key string, uploaded_at timestamp, etag string")
     lines = spark.createDataFrame([(1, "a", 1, "id,country,state,city"), (1, "a", 2, "1,A,S,X")], "file_id bigint, object_key string, line_no int, text string")
